@@ -2,15 +2,18 @@
 
 Two tools: Earth-centred (ECEF) coordinates, whose straight-line chord orders
 nearby points and feeds the grid of the nearest-site search, and the geodesic
-distance itself by Vincenty's inverse formula (1975), iterated inside the JVM with
-`aggregate`. Vincenty agrees with Karney's algorithm to well under a millimetre
+distance itself by Vincenty's inverse formula (1975), vectorised with NumPy over
+Arrow batches. Vincenty agrees with Karney's algorithm to well under a millimetre
 for any pair that is not nearly antipodal.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 # WGS84 defining constants: semi-major axis in metres and flattening.
 WGS84_A = 6378137.0
@@ -39,53 +42,57 @@ def chord(a: Column, b: Column) -> Column:
     return F.sqrt(dx * dx + dy * dy + dz * dz)
 
 
-def _sigma_terms(lam: Column, su1: Column, cu1: Column, su2: Column, cu2: Column) -> dict:
-    sl = F.sin(lam)
-    cl = F.cos(lam)
-    t1 = cu2 * sl
-    t2 = cu1 * su2 - su1 * cu2 * cl
-    sin_s = F.sqrt(t1 * t1 + t2 * t2)
-    cos_s = su1 * su2 + cu1 * cu2 * cl
-    sigma = F.atan2(sin_s, cos_s)
-    sin_a = F.when(sin_s != 0, cu1 * cu2 * sl / sin_s).otherwise(F.lit(0.0))
-    cos2_a = F.lit(1.0) - sin_a * sin_a
-    cos_2sm = F.when(cos2_a != 0, cos_s - su1 * su2 * 2 / cos2_a).otherwise(F.lit(0.0))
-    return {"sin_s": sin_s, "cos_s": cos_s, "sigma": sigma, "sin_a": sin_a,
-            "cos2_a": cos2_a, "cos_2sm": cos_2sm}
+def _vincenty(lng1: np.ndarray, lat1: np.ndarray, lng2: np.ndarray, lat2: np.ndarray,
+              iterations: int = VINCENTY_ITERATIONS) -> np.ndarray:
+    """Vincenty's inverse formula on arrays of degrees; metres. Converged values stay fixed."""
+    f, a, b = WGS84_F, WGS84_A, WGS84_B
+    u1 = np.arctan((1 - f) * np.tan(np.radians(lat1)))
+    u2 = np.arctan((1 - f) * np.tan(np.radians(lat2)))
+    su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+    big_l = np.radians(lng2) - np.radians(lng1)
+    lam = big_l.copy()
+    with np.errstate(divide="ignore", invalid="ignore"):
+        for _ in range(iterations):
+            sl, cl = np.sin(lam), np.cos(lam)
+            sin_s = np.hypot(cu2 * sl, cu1 * su2 - su1 * cu2 * cl)
+            cos_s = su1 * su2 + cu1 * cu2 * cl
+            sigma = np.arctan2(sin_s, cos_s)
+            sin_a = np.where(sin_s != 0, cu1 * cu2 * sl / sin_s, 0.0)
+            cos2_a = 1 - sin_a * sin_a
+            cos_2sm = np.where(cos2_a != 0, cos_s - 2 * su1 * su2 / cos2_a, 0.0)
+            c = f / 16 * cos2_a * (4 + f * (4 - 3 * cos2_a))
+            lam = big_l + (1 - c) * f * sin_a * (
+                sigma + c * sin_s * (cos_2sm + c * cos_s * (2 * cos_2sm * cos_2sm - 1)))
+        sl, cl = np.sin(lam), np.cos(lam)
+        sin_s = np.hypot(cu2 * sl, cu1 * su2 - su1 * cu2 * cl)
+        cos_s = su1 * su2 + cu1 * cu2 * cl
+        sigma = np.arctan2(sin_s, cos_s)
+        sin_a = np.where(sin_s != 0, cu1 * cu2 * sl / sin_s, 0.0)
+        cos2_a = 1 - sin_a * sin_a
+        cos_2sm = np.where(cos2_a != 0, cos_s - 2 * su1 * su2 / cos2_a, 0.0)
+        u_sq = cos2_a * (a * a - b * b) / (b * b)
+        big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
+        big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
+        d_sigma = big_b * sin_s * (cos_2sm + big_b / 4 * (
+            cos_s * (2 * cos_2sm * cos_2sm - 1)
+            - big_b / 6 * cos_2sm * (4 * sin_s * sin_s - 3) * (4 * cos_2sm * cos_2sm - 3)))
+        return np.where(sin_s == 0, 0.0, b * big_a * (sigma - d_sigma))
+
+
+@F.pandas_udf(DoubleType())
+def _geodesic_udf(lng1: pd.Series, lat1: pd.Series, lng2: pd.Series, lat2: pd.Series) -> pd.Series:
+    out = _vincenty(lng1.to_numpy(dtype="float64"), lat1.to_numpy(dtype="float64"),
+                    lng2.to_numpy(dtype="float64"), lat2.to_numpy(dtype="float64"))
+    return pd.Series(out).where(~(lng1.isna() | lat1.isna() | lng2.isna() | lat2.isna()))
 
 
 def geodesic_distance(lng1: Column, lat1: Column, lng2: Column, lat2: Column) -> Column:
-    """Geodesic distance in metres between two longitude/latitude points (Vincenty)."""
-    f = F.lit(WGS84_F)
-    u1 = F.atan(F.lit(1 - WGS84_F) * F.tan(F.radians(lat1)))
-    u2 = F.atan(F.lit(1 - WGS84_F) * F.tan(F.radians(lat2)))
-    su1, cu1, su2, cu2 = F.sin(u1), F.cos(u1), F.sin(u2), F.cos(u2)
-    big_l = F.radians(lng2) - F.radians(lng1)
-    consts = F.struct(su1.alias("su1"), cu1.alias("cu1"), su2.alias("su2"), cu2.alias("cu2"),
-                      big_l.alias("L"))
-
-    def iterate(acc, _i):
-        c = acc["k"]
-        t = _sigma_terms(acc["lam"], c["su1"], c["cu1"], c["su2"], c["cu2"])
-        cc = f / 16 * t["cos2_a"] * (F.lit(4.0) + f * (F.lit(4.0) - t["cos2_a"] * 3))
-        lam_next = c["L"] + (F.lit(1.0) - cc) * f * t["sin_a"] * (
-            t["sigma"] + cc * t["sin_s"] * (t["cos_2sm"] + cc * t["cos_s"] * (t["cos_2sm"] * t["cos_2sm"] * 2 - 1)))
-        return F.struct(lam_next.alias("lam"), c.alias("k"))
-
-    def finish(acc):
-        c = acc["k"]
-        t = _sigma_terms(acc["lam"], c["su1"], c["cu1"], c["su2"], c["cu2"])
-        u_sq = t["cos2_a"] * F.lit((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
-        big_a = F.lit(1.0) + u_sq / 16384 * (F.lit(4096.0) + u_sq * (u_sq * (F.lit(320.0) - u_sq * 175) - 768))
-        big_b = u_sq / 1024 * (F.lit(256.0) + u_sq * (u_sq * (F.lit(74.0) - u_sq * 47) - 128))
-        c2 = t["cos_2sm"]
-        d_sigma = big_b * t["sin_s"] * (c2 + big_b / 4 * (
-            t["cos_s"] * (c2 * c2 * 2 - 1)
-            - big_b / 6 * c2 * (t["sin_s"] * t["sin_s"] * 4 - 3) * (c2 * c2 * 4 - 3)))
-        return F.when(t["sin_s"] == 0, F.lit(0.0)).otherwise(F.lit(WGS84_B) * big_a * (t["sigma"] - d_sigma))
-
-    start = F.struct(big_l.alias("lam"), consts.alias("k"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(VINCENTY_ITERATIONS)), start, iterate, finish)
+    """Geodesic distance in metres between two longitude/latitude points (Vincenty).
+
+    Evaluated in Arrow batches with NumPy: the iteration has no closed form in
+    Spark's built-in functions, and it runs only on the final chosen pairs.
+    """
+    return _geodesic_udf(lng1.cast("double"), lat1.cast("double"), lng2.cast("double"), lat2.cast("double"))
 
 
 def chord_margin(c: Column) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accessgap.functions import geodesic as gd
-from accessgap.session import cut_lineage
+from accessgap.session import write_counted
 
 DEFAULT_START_M = 2500.0
 DEFAULT_FACTOR = 8.0
@@ -60,13 +60,13 @@ def nearest_distance(origins: DataFrame, key: str, lng: Column, lat: Column,
     s = (sites.select(site_type.alias("type"), site_lng.cast("double").alias("_slng"), site_lat.cast("double").alias("_slat"))
          .where(F.col("type").isin(types) & F.col("_slng").isNotNull() & F.col("_slat").isNotNull())
          .withColumn("_se", gd.ecef(F.col("_slng"), F.col("_slat"))))
-    # Both sides are read once per round; materialise them once.
-    o = cut_lineage(o, "nearest-origins")
-    s = cut_lineage(s, "nearest-sites")
     # Types without any site can never settle; leave them out of the search.
     present = s.select("type").distinct()
-    pending = o.where(F.col("_olng").isNotNull() & F.col("_olat").isNotNull()).join(present, "type", "left_semi")
-    settled = []
+    eligible = o.where(F.col("_olng").isNotNull() & F.col("_olat").isNotNull()).join(present, "type", "left_semi")
+    pending, to_settle = write_counted(eligible, "nearest-origins")
+    start = pending
+    settled: list[DataFrame] = []
+    settled_rows = 0
     radii = search_radii(start_m, factor)
     for n, r in enumerate(radii):
         last = n == len(radii) - 1
@@ -85,13 +85,15 @@ def nearest_distance(origins: DataFrame, key: str, lng: Column, lat: Column,
                 .agg(F.min_by(F.struct("_chord", "_slng", "_slat"), F.col("_chord")).alias("_best")))
         if not last:
             best = best.where(F.col("_best._chord") <= F.lit(r))
-        done = cut_lineage(best.select("_key", "type", "_olng", "_olat", "_best"), "nearest-settled")
+        done, count = write_counted(best.select("_key", "type", "_olng", "_olat", "_best"), "nearest-settled")
         settled.append(done)
-        if last:
-            break
-        pending = cut_lineage(pending.join(done.select("_key", "type"), ["_key", "type"], "left_anti"), "nearest-pending")
-        if pending.isEmpty():
+        settled_rows += count
+        if last or settled_rows >= to_settle:
             break
+        # Still pending: eligible rows not settled in any round so far (all stored tables).
+        pending = start
+        for d in settled:
+            pending = pending.join(d.select("_key", "type"), ["_key", "type"], "left_anti")
     found = settled[0]
     for extra in settled[1:]:
         found = found.unionByName(extra)

@@ -24,6 +24,7 @@ from accessgap.operators import cleaning as cl
 from accessgap.operators import nearest as nn
 from accessgap.operators import spatial_join as sj
 from accessgap.operators.validation import require_unique
+from accessgap.session import cut_lineage
 from accessgap.sources.tables import Tables
 
 TRACT_COLUMNS = ["census_tract_id", "state_fips", "county_fips", "tract_fips", "geom", "population",
@@ -138,50 +139,67 @@ def healthcare_desert_zones(tracts: DataFrame, facilities: DataFrame, nearest: D
         sc.distance_severity(d).alias("severity"))
 
 
+ZONE_SITE_TYPES = ["grocery_store", "hospital", "clinic"]
+
+
 class AccessLayers:
     """The five layers of one data folder, each planned once and shared.
 
-    Queries read layers from here; `validate=True` runs the load checks (unique,
-    non-NULL tract keys) when the tract layer is first planned.
+    With `materialize` (the default) the tract, facility and store layers are
+    written once to the checkpoint folder when first used, so the several joins
+    that read them (spatial tags, nearest-site rounds, counts, final joins) start
+    from the stored layer instead of recomputing the cleaning and the spatial
+    join. `validate=True` also runs the load checks on the tract key.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, region=tx.DEFAULT_REGION, validate: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, region=tx.DEFAULT_REGION, validate: bool = False,
+                 materialize: bool = True):
         self.spark = spark
         self.raw = Tables(spark, data_dir)
         self.region = region
         self.validate = validate
+        self.materialize = materialize
+        self._nearest: dict[tuple, DataFrame] = {}
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        return cut_lineage(df, name) if self.materialize else df
 
     @cached_property
     def tracts(self) -> DataFrame:
         t = census_tracts(self.raw.tract_shapes, self.raw.tract_atlas, self.region)
         if self.validate:
             require_unique(t, ["census_tract_id"], "census_tracts")
-        return t
+        return self._keep(t, "census_tracts")
 
     @cached_property
     def facilities(self) -> DataFrame:
-        return healthcare_facilities(self.raw.facility_listing, self.tracts, self.region)
+        return self._keep(healthcare_facilities(self.raw.facility_listing, self.tracts, self.region),
+                          "healthcare_facilities")
 
     @cached_property
     def stores(self) -> DataFrame:
-        return food_access_points(self.raw.retailer_listing, self.tracts)
+        return self._keep(food_access_points(self.raw.retailer_listing, self.tracts), "food_access_points")
 
     @cached_property
     def centroids(self) -> DataFrame:
         return tract_centroids(self.tracts)
 
     def nearest(self, types: list[str]) -> DataFrame:
-        """Nearest-site distances from every tract centroid for the given types."""
-        sites = self.facilities.select("type", "longitude", "latitude")
-        if "grocery_store" in types:
-            sites = sites.unionByName(self.stores.select("type", "longitude", "latitude"))
-        return nn.nearest_distance(self.centroids, "census_tract_id", F.col("lon"), F.col("lat"),
-                                   sites, F.col("type"), F.col("longitude"), F.col("latitude"), types)
+        """Nearest-site distances from every tract centroid for the given types (computed once per set)."""
+        key = tuple(types)
+        if key not in self._nearest:
+            sites = self.facilities.select("type", "longitude", "latitude")
+            if "grocery_store" in types:
+                sites = sites.unionByName(self.stores.select("type", "longitude", "latitude"))
+            found = nn.nearest_distance(self.centroids, "census_tract_id", F.col("lon"), F.col("lat"),
+                                        sites, F.col("type"), F.col("longitude"), F.col("latitude"), list(types))
+            self._nearest[key] = self._keep(found, "nearest")
+        return self._nearest[key]
 
     @cached_property
     def food_zones(self) -> DataFrame:
-        return food_desert_zones(self.tracts, self.stores, self.nearest(["grocery_store"]))
+        return food_desert_zones(self.tracts, self.stores, self.nearest(ZONE_SITE_TYPES))
 
     @cached_property
     def care_zones(self) -> DataFrame:
-        return healthcare_desert_zones(self.tracts, self.facilities, self.nearest(["hospital", "clinic"]))
+        return healthcare_desert_zones(self.tracts, self.facilities, self.nearest(ZONE_SITE_TYPES))

@@ -266,3 +266,20 @@ def styled_layer_export(spark: SparkSession, data_dir: str, layer: str = "food_d
         return rows.select(F.col("facid").alias("feature_id"), color.cast("array<int>").alias("color"),
                            F.lit(0.0).alias("height"))
     raise ValueError(f"layer must be food_deserts, food_access or healthcare, not {layer!r}")
+
+
+def double_burden_clusters(spark: SparkSession, data_dir: str, region=tx.DEFAULT_REGION) -> DataFrame:
+    """Double-burden tracts grouped into clusters of tracts sharing a boundary segment.
+
+    cluster_id is the smallest tract key of the cluster; cluster_tracts and
+    cluster_population describe the whole cluster.
+    """
+    from accessgap.operators.clusters import connected_components, shared_edges
+    db = double_burden_tracts(AccessLayers(spark, data_dir, region)).select("census_tract_id", "geom", "population")
+    comp = connected_components(db, "census_tract_id", shared_edges(db, "census_tract_id"))
+    sizes = (comp.join(db.select("census_tract_id", "population"), "census_tract_id")
+             .groupBy("component").agg(F.count(F.lit(1)).alias("cluster_tracts"),
+                                        F.coalesce(F.sum(F.col("population").cast("bigint")), F.lit(0))
+                                        .cast("bigint").alias("cluster_population")))
+    return comp.join(sizes, "component").select("census_tract_id", F.col("component").alias("cluster_id"),
+                                                "cluster_tracts", "cluster_population")

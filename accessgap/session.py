@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job in the library relies on. They are session settings, so a
 # cluster profile may override them; `ensure_session_settings` only raises the
@@ -80,6 +81,14 @@ def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_counted(df: DataFrame, name: str = "cut") -> tuple[DataFrame, int]:
+    """Like `cut_lineage`, also returning the row count, observed during the write (no second job)."""
+    obs = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
+    path = scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path), int(obs.get["rows"])
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A folder under the checkpoint folder for intermediate tables of one run."""
     base = ensure_checkpoint_dir(spark)
