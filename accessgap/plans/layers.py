@@ -24,7 +24,7 @@ from accessgap.operators import cleaning as cl
 from accessgap.operators import nearest as nn
 from accessgap.operators import spatial_join as sj
 from accessgap.operators.validation import require_unique
-from accessgap.session import cut_lineage
+from accessgap.session import cut_lineage, write_counted_to
 from accessgap.sources.tables import Tables
 
 TRACT_COLUMNS = ["census_tract_id", "state_fips", "county_fips", "tract_fips", "geom", "population",
@@ -140,6 +140,8 @@ def healthcare_desert_zones(tracts: DataFrame, facilities: DataFrame, nearest: D
 
 
 ZONE_SITE_TYPES = ["grocery_store", "hospital", "clinic"]
+LAYER_NAMES = ["census_tracts", "healthcare_facilities", "food_access_points", "food_desert_zones",
+               "healthcare_desert_zones"]
 
 
 class AccessLayers:
@@ -153,15 +155,23 @@ class AccessLayers:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, region=tx.DEFAULT_REGION, validate: bool = False,
-                 materialize: bool = True):
+                 materialize: bool = True, layer_dir: str | None = None):
         self.spark = spark
         self.raw = Tables(spark, data_dir)
         self.region = region
         self.validate = validate
         self.materialize = materialize
+        self.layer_dir = layer_dir
+        self.row_counts: dict[str, int] = {}
         self._nearest: dict[tuple, DataFrame] = {}
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Store a layer once: under `layer_dir/<name>` when given, else in the checkpoint folder."""
+        if self.layer_dir is not None and name in LAYER_NAMES:
+            path = self.layer_dir.rstrip("/") + "/" + name
+            stored, n = write_counted_to(df, path)
+            self.row_counts[name] = n
+            return stored
         return cut_lineage(df, name) if self.materialize else df
 
     @cached_property
@@ -198,8 +208,21 @@ class AccessLayers:
 
     @cached_property
     def food_zones(self) -> DataFrame:
-        return food_desert_zones(self.tracts, self.stores, self.nearest(ZONE_SITE_TYPES))
+        z = food_desert_zones(self.tracts, self.stores, self.nearest(ZONE_SITE_TYPES))
+        return self._keep(z, "food_desert_zones") if self.layer_dir else z
 
     @cached_property
     def care_zones(self) -> DataFrame:
-        return healthcare_desert_zones(self.tracts, self.facilities, self.nearest(ZONE_SITE_TYPES))
+        z = healthcare_desert_zones(self.tracts, self.facilities, self.nearest(ZONE_SITE_TYPES))
+        return self._keep(z, "healthcare_desert_zones") if self.layer_dir else z
+
+
+class StoredLayers:
+    """The five layers read from a published set, usable wherever `AccessLayers` is."""
+
+    def __init__(self, layers: dict[str, DataFrame]):
+        self.tracts = layers["census_tracts"]
+        self.facilities = layers["healthcare_facilities"]
+        self.stores = layers["food_access_points"]
+        self.food_zones = layers["food_desert_zones"]
+        self.care_zones = layers["healthcare_desert_zones"]

@@ -83,8 +83,12 @@ def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
 
 def write_counted(df: DataFrame, name: str = "cut") -> tuple[DataFrame, int]:
     """Like `cut_lineage`, also returning the row count, observed during the write (no second job)."""
-    obs = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
-    path = scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    return write_counted_to(df, scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}"))
+
+
+def write_counted_to(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write `df` as Parquet at `path` (replacing it), read it back, and return its row count."""
+    obs = Observation(f"rows-{uuid.uuid4().hex[:12]}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path), int(obs.get["rows"])
 
