@@ -106,7 +106,11 @@ def intersects_rect(edge_array: Column, box: Column, xmin, ymin, xmax, ymax) ->
 
     box_overlap = ((box["xmin"] <= xmax) & (box["xmax"] >= xmin)
                    & (box["ymin"] <= ymax) & (box["ymax"] >= ymin))
-    return box_overlap & (F.exists(edge_array, edge_meets) | covers(edge_array, xmin, ymin))
+    # A polygon whose box lies inside the rectangle meets it (its vertices do), so
+    # the edge walk runs only for boxes that straddle the rectangle's sides.
+    box_inside = ((box["xmin"] >= xmin) & (box["xmax"] <= xmax) & (box["ymin"] >= ymin) & (box["ymax"] <= ymax))
+    exact = F.exists(edge_array, edge_meets) | covers(edge_array, xmin, ymin)
+    return F.when(~box_overlap, F.lit(False)).when(box_inside, F.lit(True)).otherwise(exact)
 
 
 def _ring_moments(ring: Column, ox: Column, oy: Column) -> Column:
