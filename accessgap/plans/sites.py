@@ -111,6 +111,38 @@ def retailer_load_funnel(spark: SparkSession, data_dir: str, region=tx.DEFAULT_R
                      + [("inside_tract", layers.stores)])
 
 
+# DuckDB statement of retailer_first_listings, for tests (GROUP BY puts NULLs together).
+RETAILER_FIRST_LISTINGS_SQL = """
+SELECT min(record_id) AS record_id, count(*) AS copies
+FROM retailer_listing
+GROUP BY store_name, store_street_address, city, zip_code
+"""
+
+# DuckDB statement of retailers_by_state_and_type, for tests.
+RETAILERS_BY_STATE_AND_TYPE_SQL = """
+SELECT state, regexp_replace(coalesce(store_type, ''), '^\\s+|\\s+$', '', 'g') AS store_type, count(*) AS rows
+FROM retailer_listing
+GROUP BY ALL
+"""
+
+# DuckDB statement of unmapped_facility_labels, for tests.
+UNMAPPED_FACILITY_LABELS_SQL = """
+SELECT DISTINCT upper(regexp_replace(fac_fdr, '^\\s+|\\s+$', '', 'g')) AS label
+FROM facility_listing
+WHERE fips_county_code IN ('06001','06013','06041','06055','06075','06081','06085','06095','06097')
+  AND upper(fac_status_type_code) = 'OPEN'
+  AND trim(coalesce(latitude, '')) <> '' AND trim(coalesce(longitude, '')) <> ''
+  AND fac_fdr IS NOT NULL
+  AND upper(regexp_replace(fac_fdr, '^\\s+|\\s+$', '', 'g')) NOT IN (
+    'GENERAL ACUTE CARE HOSPITAL', 'ACUTE PSYCHIATRIC HOSPITAL', 'CHEMICAL DEPENDENCY RECOVERY HOSPITAL',
+    'PRIMARY CARE CLINIC', 'SURGICAL CLINIC', 'REHABILITATION CLINIC', 'ALTERNATIVE BIRTHING CENTER',
+    'PSYCHOLOGY CLINIC', 'CHRONIC DIALYSIS CLINIC', 'SKILLED NURSING FACILITY', 'INTERMEDIATE CARE FACILITY',
+    'INTERMEDIATE CARE FACILITY-DD/H/N/CN/IID', 'CONGREGATE LIVING HEALTH FACILITY',
+    'PEDIATRIC DAY HEALTH & RESPITE CARE FACILITY', 'ADULT DAY HEALTH CARE', 'HOME HEALTH AGENCY', 'HOSPICE',
+    'HOSPICE FACILITY', 'CORRECTIONAL TREATMENT CENTER', 'REFERRAL AGENCY', 'OTHER')
+"""
+
+
 def retailer_first_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nationwide, one row per store (raw name, street, city, zip): its first record_id and its copies."""
     r = Tables(spark, data_dir).retailer_listing
