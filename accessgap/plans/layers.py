@@ -25,7 +25,7 @@ from accessgap.operators import nearest as nn
 from accessgap.operators import spatial_join as sj
 from accessgap.operators.validation import require_unique
 from accessgap.session import cut_lineage, write_counted_to
-from accessgap.sources.tables import Tables
+from accessgap.sources.tables import Tables, table_path
 
 TRACT_COLUMNS = ["census_tract_id", "state_fips", "county_fips", "tract_fips", "geom", "population",
                  "median_income", "poverty_rate", "pct_without_vehicle", "pct_snap", "is_low_access",
@@ -144,6 +144,28 @@ LAYER_NAMES = ["census_tracts", "healthcare_facilities", "food_access_points", "
                "healthcare_desert_zones"]
 
 
+_SHARED: dict[tuple, "AccessLayers"] = {}
+LAYER_INPUTS = ["tract_shapes", "tract_atlas", "facility_listing", "retailer_listing"]
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str) -> tuple:
+    """(path, size, modification time) of every file of the layer inputs: changes when any input does."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in LAYER_INPUTS:
+        p = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            out.append((name, None))
+            continue
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            st = files.next()
+            out.append((str(st.getPath()), int(st.getLen()), int(st.getModificationTime())))
+    return tuple(out)
+
+
 class AccessLayers:
     """The five layers of one data folder, each planned once and shared.
 
@@ -165,6 +187,23 @@ class AccessLayers:
         self.row_counts: dict[str, int] = {}
         self._nearest: dict[tuple, DataFrame] = {}
 
+    @classmethod
+    def shared(cls, spark: SparkSession, data_dir: str, region=tx.DEFAULT_REGION) -> "AccessLayers":
+        """The session's stored layers for these inputs, built on first use.
+
+        Layers are derived tables: like the published layers the map reads, they
+        are built once and read by every query. The cache key includes the
+        application, the region and the size and modification time of every input
+        file, so changed inputs are rebuilt.
+        """
+        key = (spark.sparkContext.applicationId, data_dir, None if region is None else tuple(region),
+               input_fingerprint(spark, data_dir))
+        layers = _SHARED.get(key)
+        if layers is None:
+            layers = cls(spark, data_dir, region)
+            _SHARED[key] = layers
+        return layers
+
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         """Store a layer once: under `layer_dir/<name>` when given, else in the checkpoint folder."""
         if self.layer_dir is not None and name in LAYER_NAMES:
@@ -208,13 +247,13 @@ class AccessLayers:
 
     @cached_property
     def food_zones(self) -> DataFrame:
-        z = food_desert_zones(self.tracts, self.stores, self.nearest(ZONE_SITE_TYPES))
-        return self._keep(z, "food_desert_zones") if self.layer_dir else z
+        return self._keep(food_desert_zones(self.tracts, self.stores, self.nearest(ZONE_SITE_TYPES)),
+                          "food_desert_zones")
 
     @cached_property
     def care_zones(self) -> DataFrame:
-        z = healthcare_desert_zones(self.tracts, self.facilities, self.nearest(ZONE_SITE_TYPES))
-        return self._keep(z, "healthcare_desert_zones") if self.layer_dir else z
+        return self._keep(healthcare_desert_zones(self.tracts, self.facilities, self.nearest(ZONE_SITE_TYPES)),
+                          "healthcare_desert_zones")
 
 
 class StoredLayers:

@@ -90,7 +90,7 @@ def low_access_flag_model(spark: SparkSession, data_dir: str, region=tx.DEFAULT_
 
     Rows with split = unlabelled are the tracts the attribute file leaves without a flag.
     """
-    return fit_and_score(tract_features(AccessLayers(spark, data_dir, region)))
+    return fit_and_score(tract_features(AccessLayers.shared(spark, data_dir, region)))
 
 
 def holdout_accuracy(scored: DataFrame) -> DataFrame:

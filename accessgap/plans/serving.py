@@ -63,7 +63,7 @@ def food_deserts_rows(layers: AccessLayers, severity: str | None = None, bounds=
 def food_deserts_layer(spark: SparkSession, data_dir: str, severity: str | None = None, bounds=None,
                        cap: int | None = DEFAULT_CAP, region=tx.DEFAULT_REGION) -> DataFrame:
     """Food desert zones with tract demographics, by severity and bounds, capped by smallest key."""
-    return food_deserts_rows(AccessLayers(spark, data_dir, region), severity, bounds, cap)
+    return food_deserts_rows(AccessLayers.shared(spark, data_dir, region), severity, bounds, cap)
 
 
 def food_access_rows(layers: AccessLayers, type_: str | None = None, bounds=None,
@@ -78,7 +78,7 @@ def food_access_rows(layers: AccessLayers, type_: str | None = None, bounds=None
 def food_access_layer(spark: SparkSession, data_dir: str, type_: str | None = None, bounds=None,
                       cap: int | None = DEFAULT_CAP, region=tx.DEFAULT_REGION) -> DataFrame:
     """Grocery points by type and bounds, capped by smallest record_id."""
-    return food_access_rows(AccessLayers(spark, data_dir, region), type_, bounds, cap)
+    return food_access_rows(AccessLayers.shared(spark, data_dir, region), type_, bounds, cap)
 
 
 def healthcare_rows(layers: AccessLayers, type_: str | None = None, accepts_medicaid: str | None = None,
@@ -97,7 +97,7 @@ def healthcare_layer(spark: SparkSession, data_dir: str, type_: str | None = Non
                      accepts_medicaid: str | None = None, bounds=None, cap: int | None = DEFAULT_CAP,
                      region=tx.DEFAULT_REGION) -> DataFrame:
     """Facilities by type, Medicaid (only the text "true" filters) and bounds, capped by facid then name."""
-    return healthcare_rows(AccessLayers(spark, data_dir, region), type_, accepts_medicaid, bounds, cap)
+    return healthcare_rows(AccessLayers.shared(spark, data_dir, region), type_, accepts_medicaid, bounds, cap)
 
 
 # ---------------------------------------------------------------- double burden
@@ -130,7 +130,7 @@ def double_burden_rows(layers: AccessLayers, bounds=None, cap: int | None = DEFA
 def double_burden(spark: SparkSession, data_dir: str, bounds=None, cap: int | None = DEFAULT_CAP,
                   region=tx.DEFAULT_REGION) -> DataFrame:
     """Flagship: tracts severely short of both food and healthcare access, with measures and demographics."""
-    return double_burden_rows(AccessLayers(spark, data_dir, region), bounds, cap)
+    return double_burden_rows(AccessLayers.shared(spark, data_dir, region), bounds, cap)
 
 
 def _totals(df: DataFrame, prefix: str = "") -> list[Column]:
@@ -167,7 +167,7 @@ def double_burden_summary(layers: AccessLayers, bounds=None) -> DataFrame:
 
 def double_burden_totals(spark: SparkSession, data_dir: str, region=tx.DEFAULT_REGION) -> DataFrame:
     """Headline: double-burden tracts in the region and their total tract population."""
-    s = double_burden_summary(AccessLayers(spark, data_dir, region))
+    s = double_burden_summary(AccessLayers.shared(spark, data_dir, region))
     return s.select("tract_count", F.col("population").alias("population_affected"))
 
 
@@ -175,7 +175,7 @@ def double_burden_in_bounds(spark: SparkSession, data_dir: str, bounds, region=t
     """In-view counter: double-burden tracts touching the rectangle and their people, uncapped."""
     if parse_bounds(bounds) is None:
         raise ValueError("bounds are required")
-    s = double_burden_summary(AccessLayers(spark, data_dir, region), bounds)
+    s = double_burden_summary(AccessLayers.shared(spark, data_dir, region), bounds)
     return s.select(F.col("viewport_tract_count").alias("tract_count"), F.col("viewport_population").alias("population"))
 
 
@@ -190,14 +190,14 @@ def double_burden_in_sample_view(spark: SparkSession, data_dir: str, region=tx.D
 
 def double_burden_by_county(spark: SparkSession, data_dir: str, region=tx.DEFAULT_REGION) -> DataFrame:
     """The double-burden headline per state and county."""
-    db = double_burden_tracts(AccessLayers(spark, data_dir, region))
+    db = double_burden_tracts(AccessLayers.shared(spark, data_dir, region))
     return db.groupBy("state_fips", "county_fips").agg(*_totals(db))
 
 
 def double_burden_geojson(spark: SparkSession, data_dir: str, bounds=None, cap: int = DEFAULT_CAP,
                           region=tx.DEFAULT_REGION) -> DataFrame:
     """The flagship as one GeoJSON FeatureCollection with `totals` and `viewport` members."""
-    layers = AccessLayers(spark, data_dir, region)
+    layers = AccessLayers.shared(spark, data_dir, region)
     rows = double_burden_rows(layers, bounds, cap)
     feats = rows.select("census_tract_id", ex.feature(
         F.col("census_tract_id"), [c for c in DOUBLE_BURDEN_COLUMNS if c != "geom"],
@@ -235,7 +235,7 @@ def layer_geojson_export(spark: SparkSession, data_dir: str, layer: str = "doubl
     Properties are every column of the layer's query but the geometry, NULLs kept.
     Use `export.write_features` to write them as text, one feature per line.
     """
-    rows, fid, geometry = layer_rows(AccessLayers(spark, data_dir, region), layer, None)
+    rows, fid, geometry = layer_rows(AccessLayers.shared(spark, data_dir, region), layer, None)
     props = [c for c in rows.columns if c != "geom"]
     return ex.features_as_json(rows, fid, props, geometry)
 
@@ -248,7 +248,7 @@ def _palette_color(category: Column, palette: dict, fallback: list[int], missing
 def styled_layer_export(spark: SparkSession, data_dir: str, layer: str = "food_deserts",
                         region=tx.DEFAULT_REGION) -> DataFrame:
     """Each feature of a layer with the colour [r, g, b] and extrusion height the map draws."""
-    layers = AccessLayers(spark, data_dir, region)
+    layers = AccessLayers.shared(spark, data_dir, region)
     if layer == "food_deserts":
         rows = food_deserts_rows(layers)
         color = _palette_color(F.col("severity"), tx.SEVERITY_COLORS, tx.SEVERITY_FALLBACK, "low")
@@ -275,7 +275,7 @@ def double_burden_clusters(spark: SparkSession, data_dir: str, region=tx.DEFAULT
     cluster_population describe the whole cluster.
     """
     from accessgap.operators.clusters import connected_components, shared_edges
-    db = double_burden_tracts(AccessLayers(spark, data_dir, region)).select("census_tract_id", "geom", "population")
+    db = double_burden_tracts(AccessLayers.shared(spark, data_dir, region)).select("census_tract_id", "geom", "population")
     comp = connected_components(db, "census_tract_id", shared_edges(db, "census_tract_id"))
     sizes = (comp.join(db.select("census_tract_id", "population"), "census_tract_id")
              .groupBy("component").agg(F.count(F.lit(1)).alias("cluster_tracts"),

@@ -27,7 +27,7 @@ def build_healthcare_facilities(spark: SparkSession, data_dir: str, region=tx.DE
     A kept coordinate that is not a number fails the job; with `validate`, a type
     outside the seven or a NULL required column fails before returning.
     """
-    layer = AccessLayers(spark, data_dir, region).facilities
+    layer = AccessLayers.shared(spark, data_dir, region).facilities
     if validate:
         validate_layer(layer, "healthcare_facilities", required=["name", "latitude", "longitude", "geom"],
                        enums={"type": tx.FACILITY_TYPES})
@@ -54,7 +54,7 @@ def facility_coordinate_audit(spark: SparkSession, data_dir: str, region=tx.DEFA
 
 def facility_load_funnel(spark: SparkSession, data_dir: str, region=tx.DEFAULT_REGION) -> DataFrame:
     """Rows left and dropped after each step of the facility load."""
-    layers = AccessLayers(spark, data_dir, region)
+    layers = AccessLayers.shared(spark, data_dir, region)
     steps = cl.facility_filters(layers.raw.facility_listing, region)
     return rp.funnel([(k, steps[k]) for k in ["read", "region", "open", "coordinates"]]
                      + [("inside_tract", layers.facilities)])
@@ -62,12 +62,12 @@ def facility_load_funnel(spark: SparkSession, data_dir: str, region=tx.DEFAULT_R
 
 def facility_type_counts(spark: SparkSession, data_dir: str, region=tx.DEFAULT_REGION) -> DataFrame:
     """Loaded facilities per care type."""
-    return AccessLayers(spark, data_dir, region).facilities.groupBy("type").agg(F.count(F.lit(1)).alias("facilities"))
+    return AccessLayers.shared(spark, data_dir, region).facilities.groupBy("type").agg(F.count(F.lit(1)).alias("facilities"))
 
 
 def facility_profile(spark: SparkSession, data_dir: str, region=tx.DEFAULT_REGION) -> DataFrame:
     """Rows, Medicaid-accepting rows and rows with a bed count of the facility layer."""
-    f = AccessLayers(spark, data_dir, region).facilities
+    f = AccessLayers.shared(spark, data_dir, region).facilities
     return f.agg(F.count(F.lit(1)).alias("facilities"),
                  F.count_if(F.col("accepts_medicaid")).cast("bigint").alias("accepts_medicaid"),
                  F.count_if(F.col("beds").isNotNull()).cast("bigint").alias("with_beds"))
@@ -75,7 +75,7 @@ def facility_profile(spark: SparkSession, data_dir: str, region=tx.DEFAULT_REGIO
 
 def facilities_outside_tracts(spark: SparkSession, data_dir: str, region=tx.DEFAULT_REGION) -> DataFrame:
     """Kept facility rows strictly inside no tract, for review; repeats stay."""
-    layers = AccessLayers(spark, data_dir, region)
+    layers = AccessLayers.shared(spark, data_dir, region)
     return _outside(layers.raw.facility_listing, layers.tracts, region)
 
 
@@ -85,7 +85,7 @@ def facilities_outside_tracts(spark: SparkSession, data_dir: str, region=tx.DEFA
 def build_food_access_points(spark: SparkSession, data_dir: str, region=tx.DEFAULT_REGION,
                              validate: bool = True) -> DataFrame:
     """The food_access_points layer: first listing of each region grocery store, tagged with its tract."""
-    layer = AccessLayers(spark, data_dir, region).stores
+    layer = AccessLayers.shared(spark, data_dir, region).stores
     if validate:
         validate_layer(layer, "food_access_points", required=["name", "latitude", "longitude", "geom"],
                        enums={"type": tx.FOOD_POINT_TYPES})
@@ -105,7 +105,7 @@ def retailer_category_breakdown(spark: SparkSession, data_dir: str) -> DataFrame
 
 def retailer_load_funnel(spark: SparkSession, data_dir: str, region=tx.DEFAULT_REGION) -> DataFrame:
     """Rows left and dropped after each step of the grocery store load."""
-    layers = AccessLayers(spark, data_dir, region)
+    layers = AccessLayers.shared(spark, data_dir, region)
     steps = cl.retailer_filters(layers.raw.retailer_listing)
     return rp.funnel([(k, steps[k]) for k in ["read", "coordinates", "box", "category", "dedupe", "name"]]
                      + [("inside_tract", layers.stores)])
@@ -162,7 +162,7 @@ def tag_retailers_to_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_type_counts(spark: SparkSession, data_dir: str, region=tx.DEFAULT_REGION) -> DataFrame:
     """Loaded food access points per type."""
-    return AccessLayers(spark, data_dir, region).stores.groupBy("type").agg(F.count(F.lit(1)).alias("stores"))
+    return AccessLayers.shared(spark, data_dir, region).stores.groupBy("type").agg(F.count(F.lit(1)).alias("stores"))
 
 
 def retailers_by_state_and_type(spark: SparkSession, data_dir: str) -> DataFrame:

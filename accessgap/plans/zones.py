@@ -15,27 +15,27 @@ from accessgap.plans.layers import AccessLayers
 
 def build_food_desert_zones(spark: SparkSession, data_dir: str, region=tx.DEFAULT_REGION) -> DataFrame:
     """The food_desert_zones layer: one row per tract with score, severity and grocery distance."""
-    return AccessLayers(spark, data_dir, region).food_zones
+    return AccessLayers.shared(spark, data_dir, region).food_zones
 
 
 def build_healthcare_desert_zones(spark: SparkSession, data_dir: str, region=tx.DEFAULT_REGION) -> DataFrame:
     """The healthcare_desert_zones layer: one row per tract with score, severity and hospital distance."""
-    return AccessLayers(spark, data_dir, region).care_zones
+    return AccessLayers.shared(spark, data_dir, region).care_zones
 
 
 def food_severity_histogram(spark: SparkSession, data_dir: str, region=tx.DEFAULT_REGION) -> DataFrame:
     """Food zones per severity, worst first, with the total."""
-    return rp.severity_histogram(AccessLayers(spark, data_dir, region).food_zones.select("severity"))
+    return rp.severity_histogram(AccessLayers.shared(spark, data_dir, region).food_zones.select("severity"))
 
 
 def care_severity_histogram(spark: SparkSession, data_dir: str, region=tx.DEFAULT_REGION) -> DataFrame:
     """Healthcare zones per severity, worst first, with the total."""
-    return rp.severity_histogram(AccessLayers(spark, data_dir, region).care_zones.select("severity"))
+    return rp.severity_histogram(AccessLayers.shared(spark, data_dir, region).care_zones.select("severity"))
 
 
 def food_coverage_summary(spark: SparkSession, data_dir: str, region=tx.DEFAULT_REGION) -> DataFrame:
     """Distance coverage, mean and maximum grocery distance, stores in tracts and tracts without a store."""
-    z = AccessLayers(spark, data_dir, region).food_zones
+    z = AccessLayers.shared(spark, data_dir, region).food_zones
     d = F.col("nearest_grocery_distance_m")
     return z.agg(
         F.count_if(d.isNotNull()).cast("bigint").alias("with_distance"),
@@ -48,7 +48,7 @@ def food_coverage_summary(spark: SparkSession, data_dir: str, region=tx.DEFAULT_
 
 def worst_food_scores(spark: SparkSession, data_dir: str, k: int = 3, region=tx.DEFAULT_REGION) -> DataFrame:
     """The k tracts with the lowest food access score (ties by key)."""
-    z = AccessLayers(spark, data_dir, region).food_zones
+    z = AccessLayers.shared(spark, data_dir, region).food_zones
     return rp.ranked(z, [F.col("food_access_score"), F.col("census_tract_id")], k,
                      [F.col("census_tract_id"), rp.round_half_away(F.col("food_access_score"), 1).alias("score"),
                       F.col("severity")])
@@ -62,17 +62,17 @@ def _farthest(zones: DataFrame, col: str, k: int) -> DataFrame:
 
 def farthest_from_grocery(spark: SparkSession, data_dir: str, k: int = 3, region=tx.DEFAULT_REGION) -> DataFrame:
     """The k tracts whose centroid is farthest from any grocery store."""
-    return _farthest(AccessLayers(spark, data_dir, region).food_zones, "nearest_grocery_distance_m", k)
+    return _farthest(AccessLayers.shared(spark, data_dir, region).food_zones, "nearest_grocery_distance_m", k)
 
 
 def farthest_from_hospital(spark: SparkSession, data_dir: str, k: int = 3, region=tx.DEFAULT_REGION) -> DataFrame:
     """The k tracts whose centroid is farthest from any hospital."""
-    return _farthest(AccessLayers(spark, data_dir, region).care_zones, "nearest_hospital_distance_m", k)
+    return _farthest(AccessLayers.shared(spark, data_dir, region).care_zones, "nearest_hospital_distance_m", k)
 
 
 def sites_per_tract_by_type(spark: SparkSession, data_dir: str, region=tx.DEFAULT_REGION) -> DataFrame:
     """Per tract and each of the eight site types, the sites strictly inside it (0 when none)."""
-    layers = AccessLayers(spark, data_dir, region)
+    layers = AccessLayers.shared(spark, data_dir, region)
     sites = (layers.facilities.select("census_tract", "type")
              .unionByName(layers.stores.select("census_tract", "type")))
     counts = sites.groupBy(F.col("census_tract").alias("census_tract_id"), "type").agg(F.count(F.lit(1)).alias("_n"))
@@ -83,7 +83,7 @@ def sites_per_tract_by_type(spark: SparkSession, data_dir: str, region=tx.DEFAUL
 
 def nearest_site_by_type(spark: SparkSession, data_dir: str, region=tx.DEFAULT_REGION) -> DataFrame:
     """Per tract and each of the eight site types, geodesic metres from the centroid to the nearest site."""
-    return AccessLayers(spark, data_dir, region).nearest(tx.SITE_TYPES)
+    return AccessLayers.shared(spark, data_dir, region).nearest(tx.SITE_TYPES)
 
 
 def _severities(layers: AccessLayers) -> DataFrame:
@@ -95,7 +95,7 @@ def _severities(layers: AccessLayers) -> DataFrame:
 
 def severity_crosstab(spark: SparkSession, data_dir: str, region=tx.DEFAULT_REGION) -> DataFrame:
     """Tracts and people for each of the 16 (food severity, healthcare severity) pairs."""
-    s = _severities(AccessLayers(spark, data_dir, region))
+    s = _severities(AccessLayers.shared(spark, data_dir, region))
     counts = s.groupBy("food_severity", "healthcare_severity").agg(
         F.count(F.lit(1)).alias("_t"), F.sum(F.col("population").cast("bigint")).alias("_p"))
     pairs = F.explode(F.array(*[F.struct(F.lit(a).alias("food_severity"), F.lit(b).alias("healthcare_severity"))
@@ -117,7 +117,7 @@ def hospital_coverage_curve(spark: SparkSession, data_dir: str, radii_m: list[in
     One pass: each tract counts toward every radius at or beyond its distance,
     expressed as conditional sums, so the table is read once whatever the number of radii.
     """
-    layers = AccessLayers(spark, data_dir, region)
+    layers = AccessLayers.shared(spark, data_dir, region)
     z = layers.care_zones.select("census_tract_id", "nearest_hospital_distance_m").join(
         layers.tracts.select("census_tract_id", "population"), "census_tract_id")
     d = F.col("nearest_hospital_distance_m")
@@ -137,7 +137,7 @@ def approx_grocery_distance_quantiles(spark: SparkSession, data_dir: str, probab
     The sketch merges partial summaries, so a county holding a third of all tracts
     is still one bounded-size aggregation state; relative rank error is 1/accuracy.
     """
-    layers = AccessLayers(spark, data_dir, region)
+    layers = AccessLayers.shared(spark, data_dir, region)
     z = (layers.food_zones.select("census_tract_id", "nearest_grocery_distance_m")
          .where(F.col("nearest_grocery_distance_m").isNotNull())
          .join(layers.tracts.select("census_tract_id", "state_fips", "county_fips"), "census_tract_id"))
