@@ -27,6 +27,21 @@ def filter_region(df: DataFrame, code: Column, region) -> DataFrame:
     return df if codes is None else df.where(code.isin(codes))
 
 
+def filter_region_parts(df: DataFrame, state: Column, county: Column, region) -> DataFrame:
+    """Keep rows whose (state, county) pair makes a listed 5-digit code.
+
+    Written as equalities on the two columns, so Parquet scans can skip row groups.
+    """
+    codes = region_codes(region)
+    if codes is None:
+        return df
+    cond = None
+    for code in codes:
+        term = (state == code[:2]) & (county == code[2:])
+        cond = term if cond is None else cond | term
+    return df.where(cond)
+
+
 def repair_key(c: Column, width: int = 11) -> Column:
     """Restore leading zeros lost when a key was printed as a number; never shortens."""
     return F.when(F.length(c) < width, F.lpad(c, width, "0")).otherwise(c)

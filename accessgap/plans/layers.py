@@ -45,8 +45,7 @@ def census_tracts(shapes: DataFrame, atlas: DataFrame, region=tx.DEFAULT_REGION,
     A boundary srid other than 4269 or 4326 and a NULL key fail the job; a tract
     without an attribute row keeps NULL attributes, flags included.
     """
-    code = F.concat(F.col("statefp10"), F.col("countyfp10"))
-    b = cl.filter_region(shapes, code, region).select(
+    b = cl.filter_region_parts(shapes, F.col("statefp10"), F.col("countyfp10"), region).select(
         F.when(F.col("geoid10").isNotNull(), F.col("geoid10"))
          .otherwise(F.raise_error(F.lit("census tract key is NULL"))).alias("census_tract_id"),
         F.col("statefp10").alias("state_fips"),
