@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 # treats them), compared after stripping white space.
 MISSING_TOKENS = ["", "NULL", "NA", "N/A", "NaN", "None"]
 
-# A plain decimal number: optional sign, digits with an optional fraction (or a
-# bare fraction), optional exponent. Words, `NaN`, `Infinity` and Java's `12d`
-# suffix are not numbers here.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A plain decimal number is an optional sign, digits with an optional fraction
+# (or a bare fraction) and an optional exponent; words, `NaN`, `Infinity` and
+# Java's `12d` suffix are not numbers. Casting to this decimal type accepts
+# exactly such text (after trimming white space), more cheaply than a regex.
+DECIMAL_TYPE = "decimal(38,6)"
 
 
 def strip(c: Column) -> Column:
@@ -29,14 +30,13 @@ def missing_as_null(c: Column, tokens: list[str] = MISSING_TOKENS) -> Column:
 
 
 def is_decimal(c: Column) -> Column:
-    """True when the stripped text is a plain decimal number."""
-    return F.coalesce(strip(c).rlike(DECIMAL_PATTERN), F.lit(False))
+    """True when the text, white space trimmed, is a plain decimal number."""
+    return c.try_cast(DECIMAL_TYPE).isNotNull()
 
 
 def to_double(c: Column) -> Column:
-    """The stripped text as a double when it is a decimal number, else NULL."""
-    s = strip(c)
-    return F.when(is_decimal(c), s.cast("double"))
+    """The text as a double when it is a decimal number (white space trimmed), else NULL."""
+    return F.when(is_decimal(c), c.try_cast("double"))
 
 
 def to_integral(c: Column, target: str = "int") -> Column:

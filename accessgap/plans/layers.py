@@ -12,6 +12,7 @@ is planned once per job and shared by the queries that use it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -232,10 +233,25 @@ class AccessLayers:
     def centroids(self) -> DataFrame:
         return tract_centroids(self.tracts)
 
+    def build_sites(self) -> None:
+        """Store the facility and grocery layers, as two concurrent Spark jobs.
+
+        Both depend only on the tract layer, and neither alone keeps a large
+        cluster busy at the end of its stages, so they are submitted together.
+        """
+        if "facilities" in self.__dict__ and "stores" in self.__dict__:
+            return
+        self.tracts
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            jobs = [pool.submit(lambda: self.facilities), pool.submit(lambda: self.stores)]
+            for job in jobs:
+                job.result()
+
     def nearest(self, types: list[str]) -> DataFrame:
         """Nearest-site distances from every tract centroid for the given types (computed once per set)."""
         key = tuple(types)
         if key not in self._nearest:
+            self.build_sites()
             sites = self.facilities.select("type", "longitude", "latitude")
             if "grocery_store" in types:
                 sites = sites.unionByName(self.stores.select("type", "longitude", "latitude"))
@@ -246,11 +262,13 @@ class AccessLayers:
 
     @cached_property
     def food_zones(self) -> DataFrame:
+        self.build_sites()
         return self._keep(food_desert_zones(self.tracts, self.stores, self.nearest(ZONE_SITE_TYPES)),
                           "food_desert_zones")
 
     @cached_property
     def care_zones(self) -> DataFrame:
+        self.build_sites()
         return self._keep(healthcare_desert_zones(self.tracts, self.facilities, self.nearest(ZONE_SITE_TYPES)),
                           "healthcare_desert_zones")
 
