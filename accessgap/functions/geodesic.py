@@ -95,15 +95,5 @@ def geodesic_distance(lng1: Column, lat1: Column, lng2: Column, lat2: Column) ->
     return _geodesic_udf(lng1.cast("double"), lat1.cast("double"), lng2.cast("double"), lat2.cast("double"))
 
 
-def chord_margin(c: Column) -> Column:
-    """Relative slack under which chord order may disagree with geodesic order.
-
-    Chord and geodesic differ by about c^3 / (24 R^2), and the radius of curvature
-    varies by well under 1% with direction, so candidates within this slack of the
-    best chord are all measured exactly.
-    """
-    r = c / F.lit(6_371_000.0)
-    return r * r * F.lit(2e-3) + F.lit(1e-9)
-
-
+# Wider than any chord between two points on the Earth, in metres.
 EARTH_DIAMETER_M = 2 * WGS84_A + 1.0

@@ -167,10 +167,3 @@ def centroid(geom: Column) -> Column:
                         F.when(ok, acc["oy"] + acc["my"] / (acc["a2"] * 3)).alias("y"))
 
     return F.aggregate(_signed_rings(geom, ox, oy), zero, add, finish)
-
-
-def planar_area(geom: Column) -> Column:
-    """Net planar area in square degrees: shells minus holes, whatever the winding."""
-    ox = geom[0][0][0][0]
-    oy = geom[0][0][0][1]
-    return F.aggregate(_signed_rings(geom, ox, oy), F.lit(0.0), lambda acc, r: acc + r["a2"] / 2)

@@ -121,21 +121,3 @@ def tag_points(points: DataFrame, x: Column, y: Column, areas: DataFrame, key: s
     cand = candidate_pairs(points, x, y, areas, key, geom, grid)
     inside = cand.where(geo.strictly_inside(F.col("_edges"), F.col("_px"), F.col("_py")))
     return inside.select(*[F.col(c) for c in cols], F.col("_key").alias(out))
-
-
-def untagged_points(points: DataFrame, x: Column, y: Column, areas: DataFrame, key: str,
-                    id_cols: list[str], geom: str = "geom", grid: Grid = DEFAULT_GRID) -> DataFrame:
-    """Points strictly inside no area (the complement of `tag_points`).
-
-    `id_cols` must identify a point row; repeated rows are kept by counting them.
-    """
-    tagged = tag_points(points, x, y, areas, key, "_area", geom, grid).select(*id_cols).distinct()
-    return points.join(tagged, [points[c].eqNullSafe(tagged[c]) for c in id_cols], "left_anti")
-
-
-def count_within(areas: DataFrame, key: str, tagged_points: DataFrame, point_key: str,
-                 out: str = "points") -> DataFrame:
-    """Per area, the number of tagged points inside it; 0 when none."""
-    counts = tagged_points.groupBy(F.col(point_key).alias(key)).agg(F.count(F.lit(1)).alias(out))
-    return (areas.select(key).join(counts, key, "left")
-            .select(key, F.coalesce(F.col(out), F.lit(0)).cast("bigint").alias(out)))

@@ -233,13 +233,19 @@ def layer_geojson_export(spark: SparkSession, data_dir: str, layer: str = "doubl
     """Uncapped export of a whole layer: feature_id and one GeoJSON Feature (text) per row.
 
     Properties are every column of the layer's query but the geometry, NULLs kept.
-    Use `export.write_features` to write them as text, one feature per line.
+    `write_layer_geojson` writes them as text files, one feature per line.
     """
     rows, fid, geometry = layer_rows(AccessLayers.shared(spark, data_dir, region), layer, None)
     props = [c for c in rows.columns if c != "geom"]
     return ex.features_as_json(rows, fid, props, geometry)
 
 
+def write_layer_geojson(spark: SparkSession, data_dir: str, path: str, layer: str = "double_burden",
+                        region=tx.DEFAULT_REGION) -> None:
+    """Write a whole layer as GeoJSON text files under `path`, one Feature per line."""
+    ex.write_features(layer_geojson_export(spark, data_dir, layer, region), path)
+
+
 def _palette_color(category: Column, palette: dict, fallback: list[int], missing_as: str) -> Column:
     c = F.when(category.isNull() | (category == ""), F.lit(missing_as)).otherwise(category)
     return F.coalesce(F.try_element_at(tx.literal_map(palette), c), F.array(*[F.lit(v) for v in fallback]))
