@@ -51,12 +51,14 @@ def test_share_caps_and_guards(spark):
 
 
 def test_store_address_skips_empty_parts(spark):
+    # The address is made up for the test.
     got = one(spark, cl.store_address(F.col("a"), F.col("b"), F.col("c"), F.col("d")),
               "a string, b string, c string, d string", ("5 Oak St ", None, "CA", "94000"), ("", " ", None, None))
     assert got == ["5 Oak St, CA, 94000", ""]
 
 
 def test_taxonomy_and_medicaid(spark):
+    # Licence labels and certification codes in the source's style, made up for the test.
     df = spark.createDataFrame([(" hospice ", "T18/19"), ("SPA", "T18"), (None, None)], "l string, m string")
     out = df.select(cl.facility_type(F.col("l")).alias("t"),
                     F.coalesce(F.col("m"), F.lit("")).contains("19").alias("med")).collect()
