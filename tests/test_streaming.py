@@ -77,3 +77,25 @@ def test_debounce_matches_definition(spark, small_dir):
                 fired.add(ids[i])
     got = {r.view_id for r in vl.debounce(spark.read.parquet(f"{small_dir}/map_views.parquet")).collect()}
     assert got == fired
+
+
+def test_request_answers_equal_batch_queries(spark, small_dir):
+    from accessgap.plans import views
+    root = tempfile.mkdtemp(prefix="stream-answers-")
+    layers_root = tempfile.mkdtemp(prefix="published-")
+    got = {r.view_id: r for r in vl.viewport_request_stream(spark, small_dir, root=root,
+                                                            layers_root=layers_root).collect()}
+    counts = {r.view_id: r.features for r in views.view_layer_counts(spark, small_dir).collect()}
+    db = {r.view_id: (r.tract_count, r.population) for r in views.double_burden_in_views(spark, small_dir).collect()}
+    bounds = {r.view_id: r for r in views.viewport_bounds(spark, small_dir).collect()}
+    assert set(got) == set(bounds)
+    for v, r in got.items():
+        assert r.features == counts[v]
+        assert (r.min_lng, r.max_lat) == (bounds[v].min_lng, bounds[v].max_lat)
+        if r.layer == "double_burden":
+            assert (r.tract_count, r.population) == db[v]
+        else:
+            assert r.tract_count is None and r.population is None
+    quarantined = spark.read.parquet(f"{root}/quarantine").select("view_id", "reason")
+    assert sorted(map(tuple, quarantined.collect())) == \
+        sorted(map(tuple, views.view_request_quarantine(spark, small_dir).collect()))
