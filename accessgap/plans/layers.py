@@ -139,7 +139,8 @@ def healthcare_desert_zones(tracts: DataFrame, facilities: DataFrame, nearest: D
         sc.distance_severity(d).alias("severity"))
 
 
-ZONE_SITE_TYPES = ["grocery_store", "hospital", "clinic"]
+# One nearest-site search serves the zones and the per-type report: every care type and groceries.
+ZONE_SITE_TYPES = tx.SITE_TYPES
 LAYER_NAMES = ["census_tracts", "healthcare_facilities", "food_access_points", "food_desert_zones",
                "healthcare_desert_zones"]
 
