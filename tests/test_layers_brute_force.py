@@ -11,7 +11,7 @@ import pytest
 from accessgap.plans import serving, sites, zones
 from accessgap.plans.layers import AccessLayers
 
-from . import reference_model as ref
+from . import brute_force_model as ref
 
 
 def _pd(spark, folder, name):
