@@ -88,6 +88,15 @@ def normalize_srid(srid: Column) -> Column:
                                               F.coalesce(srid.cast("string"), F.lit("NULL"))))))
 
 
+def with_srid_check(srid: Column, value: Column) -> Column:
+    """`value`, failing the job when the record's coordinate system is not NAD83 or WGS84.
+
+    Tied to a column the layer keeps, so the check cannot be pruned away.
+    """
+    return F.when(srid.isin(4269, 4326), value).otherwise(
+        F.raise_error(F.concat(F.lit("unsupported coordinate system: "), F.coalesce(srid.cast("string"), F.lit("NULL")))))
+
+
 def promote_multipolygon(kind: Column, geometry: Column) -> Column:
     """One geometry type for the layer: a Polygon row keeps its single part.
 

@@ -53,7 +53,7 @@ def census_tracts(shapes: DataFrame, atlas: DataFrame, region=tx.DEFAULT_REGION,
         F.col("countyfp10").alias("county_fips"),
         F.col("tractce10").alias("tract_fips"),
         cl.normalize_srid(F.col("srid")).alias("srid"),
-        cl.promote_multipolygon(F.col("geom_kind"), F.col("geometry")).alias("geom"))
+        cl.with_srid_check(F.col("srid"), cl.promote_multipolygon(F.col("geom_kind"), F.col("geometry"))).alias("geom"))
     attrs = cl.conform_atlas(atlas)
     joined = b.join(attrs, "census_tract_id", "left")
     return joined.select(*TRACT_COLUMNS, *(["srid"] if keep_srid else []))
