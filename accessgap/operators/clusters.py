@@ -13,7 +13,9 @@ are stored, so plans do not grow with the number of rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from accessgap.functions import geometry as geo
@@ -34,18 +36,19 @@ def shared_edges(areas: DataFrame, key: str, geom: str = "geom") -> DataFrame:
 
 def connected_components(nodes: DataFrame, key: str, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(key, component) where component is the smallest key in the node's component."""
-    labels, _ = write_counted(nodes.select(F.col(key).alias("n"), F.col(key).alias("label")), "components")
-    e, _ = write_counted(edges.select("a", "b"), "component-edges")
-    for _ in range(max_rounds):
+    labels, n_nodes = write_counted(nodes.select(F.col(key).alias("n"), F.col(key).alias("label")), "components")
+    e, n_edges = write_counted(edges.select("a", "b"), "component-edges")
+    for _ in range(max_rounds if n_nodes and n_edges else 0):
         via = e.join(labels.withColumnRenamed("n", "b"), "b").select(F.col("a").alias("n"), "label")
         best = labels.unionByName(via).groupBy("n").agg(F.min("label").alias("label"))
         jump = (best.alias("x").join(best.alias("y"), F.col("x.label") == F.col("y.n"), "left")
                 .select(F.col("x.n").alias("n"), F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label")))
                         .alias("label")))
-        changed = jump.join(labels.withColumnRenamed("label", "old"), "n").where(F.col("label") != F.col("old"))
-        new_labels, _ = write_counted(jump, "components")
-        _, n_changed = write_counted(changed.select("n"), "components-changed")
-        labels = new_labels
-        if n_changed == 0:
+        # One job per round: the new labels are stored and the changes counted as they are written.
+        changed = Observation(f"components-{uuid.uuid4().hex[:12]}")
+        marked = jump.join(labels.withColumnRenamed("label", "old"), "n", "left")
+        marked = marked.observe(changed, F.count_if(F.col("old").isNull() | (F.col("label") != F.col("old"))).alias("n"))
+        labels, _ = write_counted(marked.select("n", "label"), "components")
+        if int(changed.get["n"]) == 0:
             break
     return labels.select(F.col("n").alias(key), F.col("label").alias("component"))
