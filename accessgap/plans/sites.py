@@ -42,6 +42,20 @@ def unmapped_facility_labels(spark: SparkSession, data_dir: str, region=tx.DEFAU
     return labels.where(~F.col("label").isin(known)).distinct()
 
 
+# DuckDB statement of facility_coordinate_audit, for tests.
+FACILITY_COORDINATE_AUDIT_SQL = """
+WITH kept AS (
+  SELECT TRY_CAST(trim(latitude) AS DOUBLE) AS lat, TRY_CAST(trim(longitude) AS DOUBLE) AS lng
+  FROM facility_listing
+  WHERE fips_county_code IN ('06001','06013','06041','06055','06075','06081','06085','06095','06097')
+    AND upper(fac_status_type_code) = 'OPEN'
+    AND trim(coalesce(latitude, '')) <> '' AND trim(coalesce(longitude, '')) <> '')
+SELECT count(*) AS checked,
+       count(*) FILTER (WHERE lat < 36 OR lat > 39 OR lng < -123.5 OR lng > -121) AS outside
+FROM kept
+"""
+
+
 def facility_coordinate_audit(spark: SparkSession, data_dir: str, region=tx.DEFAULT_REGION,
                               box=tx.FACILITY_AUDIT_BOX) -> DataFrame:
     """Kept facility rows checked, and those outside the plausibility box (edges inside); drops nothing."""
@@ -92,6 +106,19 @@ def build_food_access_points(spark: SparkSession, data_dir: str, region=tx.DEFAU
     return layer
 
 
+# DuckDB statement of retailer_category_breakdown, for tests.
+RETAILER_CATEGORY_BREAKDOWN_SQL = """
+WITH boxed AS (
+  SELECT regexp_replace(coalesce(store_type, ''), '^\\s+|\\s+$', '', 'g') AS t
+  FROM retailer_listing
+  WHERE TRY_CAST(trim(latitude) AS DECIMAL(38,6)) BETWEEN 36.9 AND 38.9
+    AND TRY_CAST(trim(longitude) AS DECIMAL(38,6)) BETWEEN -123.6 AND -121.2)
+SELECT CASE WHEN t = '' THEN '(blank)' ELSE t END AS store_type, count(*) AS rows,
+       CASE WHEN t IN ('Supermarket', 'Super Store', 'Grocery Store') THEN 'KEEP' ELSE 'drop' END AS decision
+FROM boxed GROUP BY t
+"""
+
+
 def retailer_category_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retailers in the region box by stripped store type, marked KEEP or drop by the grocery filter."""
     boxed = cl.retailer_filters(Tables(spark, data_dir).retailer_listing)["box"]
