@@ -76,3 +76,16 @@ def test_junk_coordinate_on_a_kept_facility_fails(spark, small_dir):
     _replace(spark, folder, "facility_listing", bad)
     with pytest.raises(Exception, match="not a number"):
         sites.build_healthcare_facilities(spark, folder).collect()
+
+
+def test_junk_coordinate_on_a_dropped_row_is_ignored(spark, small_dir):
+    # A made-up non-numeric latitude on a closed facility: the row is dropped before parsing matters.
+    folder = _copy_tables(small_dir)
+    fac = spark.read.parquet(f"{small_dir}/facility_listing.parquet")
+    target = fac.select(F.min("facid")).first()[0]
+    bad = (fac.withColumn("fac_status_type_code",
+                          F.when(F.col("facid") == target, F.lit("CLOSED")).otherwise(F.col("fac_status_type_code")))
+           .withColumn("latitude", F.when(F.col("facid") == target, F.lit("n/a")).otherwise(F.col("latitude"))))
+    _replace(spark, folder, "facility_listing", bad)
+    rows = sites.build_healthcare_facilities(spark, folder).collect()
+    assert target not in {r.facid for r in rows}
