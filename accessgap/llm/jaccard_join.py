@@ -9,8 +9,7 @@ least one. An empty subset says nothing; a set with many of them adds signatures
 
 Pairs are never listed within a group of copies:
 1. Equal sets are merged first.
-2. Each set is compared with two members of each of its signatures, chosen by hash. Of these it checks
-   the nearest exactly, and links form first groups.
+2. Each set is compared with two members of each of its signatures, chosen by hash. Links form first groups.
 3. Only sets of different groups that share a signature are then compared, leaving out the group that a signature
    mostly belongs to. A sketch of 256 parity bits, whose distance never exceeds the true one, rules out nearly all
    dissimilar pairs before the exact check.
@@ -224,7 +223,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", length
     facts = sets.select("set", "size", *bits)
     pairs = members.select(F.col("set").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a <> b").distinct()
     near = (pairs.join(facts.alias("x"), F.col("a") == F.col("x.set")).join(facts.alias("y"), F.col("b") == F.col("y.set"))
-            .where(may_link("x", "y", percent)).groupBy("a").agg(F.min_by("b", F.struct(sketch_distance("x", "y"), "b")).alias("b")))
+            .where(may_link("x", "y", percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = checked_links(cut_lineage(near, "near-pairs"), docs, length, percent)
     groups = cut_lineage(grouped_by(links, sets.select("set")), "first-groups")
 
@@ -233,9 +232,10 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", length
     grouped = cut_lineage(grouped.join(mostly, "first").select("signature", "set", "component", "main"), "grouped-signatures")
     others = grouped.where("component <> main").select("signature", "set", "component").join(facts, "set")
     open_ = others.select("signature").distinct()
-    rest = grouped.join(open_, "signature", "left_semi").select("signature", "set", "component").join(facts, "set")
+    rest = grouped.join(open_, "signature", "left_semi").join(facts, "set")
     crossing = (others.alias("x").join(rest.alias("y"), (F.col("x.signature") == F.col("y.signature"))
-                                       & (F.col("x.component") != F.col("y.component")) & may_link("x", "y", percent))
+                                       & (F.col("x.component") != F.col("y.component")) & may_link("x", "y", percent)
+                                       & ((F.col("y.component") == F.col("y.main")) | (F.col("x.set") < F.col("y.set"))))
                 .select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct())
     crossing, found = write_counted(crossing, "crossing-pairs")
     if found:
