@@ -27,16 +27,15 @@ EMPTY = "----"
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
-    """`keys` and fingerprint for each different combination of keys that has words.
+    """`keys` and fingerprint for each different combination of keys; one combination names one text.
 
-    Rows that repeat all keys must repeat the text: their terms would count as those of one text.
-    Texts without words give no row; see `no_words`.
+    Partitioning by any of the keys serves all steps, so texts that come partitioned so are not moved.
     """
     words = texts.select(*keys, F.transform(F.regexp_extract_all(F.col(text), F.lit(WORD), F.lit(0)),
-                                            lambda w: F.xxhash64(w)).alias("_words")).where(F.size("_words") > 0)
+                                            lambda w: F.xxhash64(w)).alias("_words"))
     last = F.greatest(F.size("_words") - (SHINGLE - 1), F.lit(1))
-    runs = F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice("_words", i, SHINGLE)))
-    terms = words.select(*keys, F.explode(runs).alias("_term")).groupBy(*keys, "_term").agg(F.count("*").alias("_w"))
+    runs = F.when(F.size("_words") > 0, F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice("_words", i, SHINGLE))))
+    terms = words.select(*keys, F.explode_outer(runs).alias("_term")).groupBy(*keys, "_term").agg(F.count("*").alias("_w"))
 
     def gamma(i: int) -> Column:
         return -F.log(unit("_term", F.lit(i)) * unit("_term", F.lit(i + 1)))
@@ -47,7 +46,8 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
     ranks = drawn.select(*keys, "_bin", (F.log("_c") - F.col("_r") * step - F.col("_r")).alias("_rank"))
     least = ranks.groupBy(*keys, "_bin").agg(F.min("_rank").alias("_rank"))
     code = F.lpad(F.hex(F.xxhash64("_rank").bitwiseAND(F.lit(0xFFFF))), 4, "0")
-    filled = least.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_bin", code))).alias("_codes"))
+    entry = F.when(F.col("_bin").isNotNull(), F.struct("_bin", code))
+    filled = least.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("_codes"))
     whole = F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda i: F.coalesce(F.element_at("_codes", i), F.lit(EMPTY)))
     return filled.select(*keys, F.concat_ws("", whole).alias("fingerprint"))
 
@@ -92,12 +92,13 @@ def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text"
     The edited text has the last quarter of the code points replaced by the first as many of the next document in
     ascending order of keys, the last document being followed by the first. A null text counts as empty. Rows that
     repeat key and text give one row; of different texts under one key, the smallest serves as "next". Rows without
-    a key are followed by none: theirs is an empty text.
+    a key have no place in the order and are left out.
     """
+    docs = docs.where(F.col(key).isNotNull())
     rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).repartition("id").distinct()
     rows = rows.withColumn("n_chars", F.length("text").cast("long"))
     quarter = F.floor(F.col("n_chars") / 4).cast("int")
-    order = next_keys(docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id")), "id")
+    order = next_keys(docs.select(F.col(key).alias("id")), "id")
     order = cut_lineage(order.join(rows.groupBy("id").agg(F.max(quarter).alias("_taken")), "id"), "key-order")
     # What each document lends to the one before it: no more than that one replaces.
     lent = rows.join(order.select(F.col("id").alias("_before"), F.col("_next").alias("id"), "_taken"), "id").groupBy(
@@ -105,16 +106,17 @@ def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text"
     both = rows.join(lent, F.col("id") == F.col("_before"), "left").withColumn(
         "edited", F.concat(F.substr("text", F.lit(1), (F.col("n_chars") - quarter).cast("int")),
                            F.substr(F.coalesce("_lent", F.lit("")), F.lit(1), quarter)))
-    own = both.select("id", "n_chars", F.sha2("text", 256).alias("sha"), F.sha2("edited", 256).alias("edited_sha256"), "text", "edited")
-    versions = own.select("id", "sha", F.explode(F.array(F.struct(F.lit(False).alias("is_edited"), "text"),
+    # All branches of the plan share one shuffle of the texts.
+    name = F.xxhash64("text").alias("name")
+    own = both.select("id", name, "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
+    versions = both.select("id", name, F.explode(F.array(F.struct(F.lit(False).alias("is_edited"), "text"),
                                                          F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")))).alias("v"))
-    prints = fingerprints(versions.select("id", "sha", "v.*"), ["id", "sha", "is_edited"])
-    prints = prints.groupBy(F.col("id").alias("_id"), F.col("sha").alias("_sha")).agg(
+    prints = fingerprints(versions.select("id", "name", "v.*"), ["id", "name", "is_edited"])
+    prints = prints.groupBy(F.col("id").alias("_id"), F.col("name").alias("_name")).agg(
         F.max(F.when(~F.col("is_edited"), F.col("fingerprint"))).alias("fingerprint"),
         F.max(F.when(F.col("is_edited"), F.col("fingerprint"))).alias("edited_fingerprint"))
-    found = own.join(prints, F.col("id").eqNullSafe(F.col("_id")) & (F.col("sha") == F.col("_sha")), "left").select(
-        "id", "n_chars", "edited_sha256", F.coalesce("fingerprint", no_words()).alias("fingerprint"),
-        F.coalesce("edited_fingerprint", no_words()).alias("edited_fingerprint"))
+    found = own.join(prints, (F.col("id") == F.col("_id")) & (F.col("name") == F.col("_name"))).select(
+        "id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint")
     found = cut_lineage(found, "fingerprints")
     following = order.select("id", "_next").join(
         found.groupBy(F.col("id").alias("_next")).agg(F.min("fingerprint").alias("_next_print")), "_next").select("id", "_next_print")
