@@ -8,7 +8,8 @@ are equal in both sets. A signature is the content of such a subset of pieces; s
 least one. An empty subset says nothing; a set with many of them adds signatures over another cut of its hashes.
 
 Pairs are never listed within a group of copies:
-1. Equal sets are merged first.
+1. Equal sets are merged first. Sets of which too few shingles occur in any other set have no partner and need no
+   signatures; a fixed part of all hashes tells that.
 2. Each set is compared with two members of each of its signatures, chosen by hash. Links form first groups.
 3. Only sets of different groups that share a signature are then compared, leaving out the group that a signature
    mostly belongs to. A sketch of 256 parity bits, whose distance never exceeds the true one, rules out nearly all
@@ -140,34 +141,53 @@ def set_signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
 
 
 def set_features(length: int, percent: int):
-    """For mapInArrow: rows of (id, text) to id, size, two sums that name the set, sketch and signatures."""
+    """For mapInArrow: rows of (id, text) to id, size, two sums that name the set, sketch, and its shingles in the window.
+
+    The window is a fixed part of all hashes, twice the share in which sets may differ. `needed` is how many of the
+    set's shingles in it must be in another set for that to be similar enough.
+    """
+    end = np.uint64(min(2.0 ** 64 * 2 * (100 - percent) / 100, 2.0 ** 63))
+
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, name, sketch, signed = [], [], [], []
+            size, name, sketch, window = [], [], [], []
             for text in batch.column("text"):
                 hashes = shingle_hashes(text.as_py(), length)
                 size.append(len(hashes))
                 name.append((hashes.sum(dtype=np.uint64), mixed(hashes + ODD[0]).sum(dtype=np.uint64)))
                 odd = np.bincount((hashes & np.uint64(255)).astype(np.int64), minlength=256) & 1
                 sketch.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
-                signed.append(set_signatures(hashes, percent).view(np.int64))
+                window.append(hashes[:np.searchsorted(hashes, end)].view(np.int64))
             names = np.array(name, np.uint64).reshape(-1, 2).view(np.int64)
             bits = np.array(sketch, np.int64).reshape(-1, 4)
-            ends = np.concatenate(([0], np.cumsum([len(s) for s in signed]))).astype(np.int32)
+            needed = [len(w) - n * (100 - percent) // 100 for w, n in zip(window, size)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(size, pa.int64()), pa.array(names[:, 0]), pa.array(names[:, 1]),
-                 *[pa.array(bits[:, i]) for i in range(4)],
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *signed])))],
-                names=["id", "size", "name1", "name2", "bits0", "bits1", "bits2", "bits3", "signatures"])
+                 *[pa.array(bits[:, i]) for i in range(4)], pa.array(needed, pa.int64()), lists(window)],
+                names=["id", "size", "name1", "name2", "bits0", "bits1", "bits2", "bits3", "needed", "shingles"])
     return features
 
 
+def lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    ends = np.concatenate(([0], np.cumsum([len(a) for a in arrays]))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *arrays])))
+
+
+def signed_sets(length: int, percent: int):
+    """For mapInArrow: rows of (id, text) to id and the signatures of the set."""
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [set_signatures(shingle_hashes(text.as_py(), length), percent).view(np.int64) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), lists(found)], names=["id", "signatures"])
+    return signed
+
+
 def whole_sets(length: int):
     """For mapInArrow: rows of (id, text) to id and the hashes of the set."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_hashes(text.as_py(), length).view(np.int64) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.list_(pa.int64()))], names=["id", "hashes"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), lists(found)], names=["id", "hashes"])
     return sets
 
 
@@ -208,13 +228,19 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", length
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     id_type = docs.schema["id"].dataType.simpleString()
     rows = cut_lineage(docs.mapInArrow(set_features(length, percent), f"""id {id_type}, size long, name1 long, name2 long,
-        bits0 long, bits1 long, bits2 long, bits3 long, signatures array<long>"""), "shingle-features")
+        bits0 long, bits1 long, bits2 long, bits3 long, needed long, shingles array<long>"""), "shingle-features")
     name = ["size", "name1", "name2"]
     bits = [f"bits{i}" for i in range(4)]
     sets = cut_lineage(rows.where("size > 0").groupBy(*name).agg(
-        F.min("id").alias("set"), *[F.first(c).alias(c) for c in bits], F.first("signatures").alias("signatures")), "shingle-names")
-
-    signed = sets.select("set", F.explode("signatures").alias("signature"))
+        F.min("id").alias("set"), F.first("needed").alias("needed"), *[F.first(c).alias(c) for c in bits]), "shingle-names")
+
+    window = rows.select("id", "name1", F.explode("shingles").alias("shingle"))
+    common = window.groupBy("shingle").agg(F.min("name1").alias("a"), F.max("name1").alias("b")).where("a <> b").select("shingle")
+    shared = window.join(common, "shingle").groupBy(F.col("id").alias("set")).agg(F.count("*").alias("shared"))
+    able = sets.join(shared, "set", "left").where(F.coalesce("shared", F.lit(0)) >= F.col("needed")).select(F.col("set").alias("id"))
+    able = cut_lineage(able, "sets-with-partners")
+    signed = docs.join(broadcast_if_small(able), "id", "left_semi").mapInArrow(signed_sets(length, percent), f"id {id_type}, signatures array<long>")
+    signed = cut_lineage(signed.dropDuplicates(["id"]), "signed-sets").select(F.col("id").alias("set"), F.explode("signatures").alias("signature"))
     order = F.xxhash64("set", "signature")
     shared = signed.groupBy("signature").agg(F.count("*").alias("n"), F.min_by("set", order).alias("first"),
                                              F.max_by("set", order).alias("last")).where("n > 1").drop("n")
