@@ -21,7 +21,7 @@ def strip(c: Column) -> Column:
 
     Spark's `trim` removes only spaces, so tabs and newlines need a regex.
     """
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def missing_as_null(c: Column, tokens: list[str] = MISSING_TOKENS) -> Column:

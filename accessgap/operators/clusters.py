@@ -34,11 +34,12 @@ def shared_edges(areas: DataFrame, key: str, geom: str = "geom") -> DataFrame:
     return one_way.unionByName(one_way.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
-def connected_components(nodes: DataFrame, key: str, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, key: str, edges: DataFrame) -> DataFrame:
     """(key, component) where component is the smallest key in the node's component."""
     labels, n_nodes = write_counted(nodes.select(F.col(key).alias("n"), F.col(key).alias("label")), "components")
     e, n_edges = write_counted(edges.select("a", "b"), "component-edges")
-    for _ in range(max_rounds if n_nodes and n_edges else 0):
+    unfinished = bool(n_nodes and n_edges)
+    while unfinished:
         via = e.join(labels.withColumnRenamed("n", "b"), "b").select(F.col("a").alias("n"), "label")
         best = labels.unionByName(via).groupBy("n").agg(F.min("label").alias("label"))
         jump = (best.alias("x").join(best.alias("y"), F.col("x.label") == F.col("y.n"), "left")
@@ -49,6 +50,5 @@ def connected_components(nodes: DataFrame, key: str, edges: DataFrame, max_round
         marked = jump.join(labels.withColumnRenamed("label", "old"), "n", "left")
         marked = marked.observe(changed, F.count_if(F.col("old").isNull() | (F.col("label") != F.col("old"))).alias("n"))
         labels, _ = write_counted(marked.select("n", "label"), "components")
-        if int(changed.get["n"]) == 0:
-            break
+        unfinished = int(changed.get["n"]) > 0
     return labels.select(F.col("n").alias(key), F.col("label").alias("component"))

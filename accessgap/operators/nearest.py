@@ -80,9 +80,11 @@ def nearest_distance(origins: DataFrame, key: str, lng: Column, lat: Column,
                               _cube(F.col("_se"), r, "ey").alias("_cy"),
                               _cube(F.col("_se"), r, "ez").alias("_cz"))
         pairs = (cells.join(site_cells, ["type", "_cx", "_cy", "_cz"], "inner")
-                 .withColumn("_chord", gd.chord(F.col("_oe"), F.col("_se"))))
+                 .withColumn("_chord", gd.chord(F.col("_oe"), F.col("_se")))
+                 .withColumn("_far", gd.surface_distance(F.col("_oe"), F.col("_se"), F.col("_olng"), F.col("_olat"),
+                                                         F.col("_slng"), F.col("_slat"))))
         best = (pairs.groupBy("_key", "type", "_olng", "_olat")
-                .agg(F.min_by(F.struct("_chord", "_slng", "_slat"), F.col("_chord")).alias("_best")))
+                .agg(F.min_by(F.struct("_chord", "_slng", "_slat"), F.col("_far")).alias("_best")))
         if not last:
             best = best.where(F.col("_best._chord") <= F.lit(r))
         done, count = write_counted(best.select("_key", "type", "_olng", "_olat", "_best"), "nearest-settled")

@@ -214,6 +214,14 @@ def double_burden_geojson(spark: SparkSession, data_dir: str, bounds=None, cap:
 
 # ---------------------------------------------------------------- exports
 
+def layer_collection(spark: SparkSession, data_dir: str, layer: str = "food_deserts", cap: int = DEFAULT_CAP,
+                     region=tx.DEFAULT_REGION) -> DataFrame:
+    """A layer at default filters as the map receives it: one GeoJSON FeatureCollection of at most `cap` features."""
+    rows, fid, geometry = layer_rows(AccessLayers.shared(spark, data_dir, region), layer, cap)
+    props = [c for c in rows.columns if c != "geom"]
+    return ex.feature_collection(rows.select(fid.alias("k"), ex.feature(fid, props, geometry).alias("f")), "k", "f")
+
+
 def layer_rows(layers: AccessLayers, layer: str, cap: int | None) -> tuple[DataFrame, Column, Column]:
     """Rows of a layer query at default filters, its feature id and its GeoJSON geometry."""
     if layer == "food_deserts":

@@ -67,8 +67,8 @@ def decode_polygons(shp: bytes) -> list[list]:
     return out
 
 
-def decode_dbf(dbf: bytes) -> list[dict]:
-    """Records of a dBase table as {field: text}, values stripped; deleted records are skipped."""
+def decode_dbf(dbf: bytes) -> list[dict | None]:
+    """Records of a dBase table as {field: text}, values stripped; a deleted record is None in its place."""
     n_records, header_len, record_len = struct.unpack("<IHH", dbf[4:12])
     fields = []
     pos = 32
@@ -80,6 +80,7 @@ def decode_dbf(dbf: bytes) -> list[dict]:
     for i in range(n_records):
         rec = dbf[header_len + i * record_len:header_len + (i + 1) * record_len]
         if rec[:1] == b"*":
+            out.append(None)
             continue
         values, p = {}, 1
         for name, width in fields:
@@ -103,10 +104,12 @@ def _decode_sets(groups):
         for _, row in pdf.iterrows():
             geoms = decode_polygons(bytes(row["shp"]))
             attrs = decode_dbf(bytes(row["dbf"])) if row["dbf"] is not None else [{}] * len(geoms)
+            if len(attrs) != len(geoms):
+                raise ValueError(f"{row['stem']}: {len(geoms)} shapes but {len(attrs)} attribute records")
             srid = srid_of(bytes(row["prj"]).decode("latin-1") if row["prj"] is not None else None)
             recs = [{"stem": row["stem"], "record_no": i + 1, "attributes": a, "srid": srid,
                      "geom_kind": "Polygon" if len(g) == 1 else "MultiPolygon", "geometry": g}
-                    for i, (g, a) in enumerate(zip(geoms, attrs))]
+                    for i, (g, a) in enumerate(zip(geoms, attrs)) if a is not None]
             yield pd.DataFrame(recs, columns=["stem", "record_no", "attributes", "srid", "geom_kind", "geometry"])
 
 

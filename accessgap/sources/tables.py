@@ -86,7 +86,7 @@ def with_source_order(df: DataFrame, name: str = "record_id") -> DataFrame:
                           "source-order")
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_order").alias("_first"))
     offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_first")) - F.col("_n")).alias("_offset"))
-    return (ordered.join(F.broadcast(offsets), "_pid")
+    return (ordered.join(offsets, "_pid")
             .select((F.col("_offset") + F.col("_pos")).cast("bigint").alias(name), *df.columns))
 
 

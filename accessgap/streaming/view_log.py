@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from accessgap.plans import views as vw
@@ -86,7 +86,8 @@ class Ledger:
             b = b.join(seen, "view_id", "left_anti")
         out = _join(self.path, f"batch={batch_id}")
         b.write.mode("overwrite").partitionBy("day").parquet(out)
-        return spark.read.parquet(out).withColumn("batch", F.lit(batch_id))
+        # A batch of nothing but redelivered requests leaves no file to take a schema from.
+        return spark.read.schema(b.schema).parquet(out).withColumn("batch", F.lit(batch_id))
 
     def upto(self, spark: SparkSession, batch_id: int) -> DataFrame:
         return spark.read.parquet(self.path).where(F.col("batch") <= batch_id)
@@ -145,16 +146,20 @@ def view_requests_per_minute(spark: SparkSession, data_dir: str, root: str | Non
 
 # ---------------------------------------------------------------- debounce
 
+def _bucket(us: Column, quiet_ms: int) -> Column:
+    """Number of the time bucket of a moment in microseconds: a second, or longer than the quiet period."""
+    return F.floor(us / (max(1000, quiet_ms + 1) * 1000))
+
+
 def debounce(views: DataFrame, quiet_ms: int = DEBOUNCE_MS) -> DataFrame:
     """Batch form: requests that fire, i.e. no later request of the session within `quiet_ms`.
 
-    Sessions are split into one-second buckets so that a busy session (such as
-    the shared anonymous one) is spread over many tasks; since the quiet period is
-    under a second, the next request that matters is in the same bucket or is the
-    first of the next one.
+    Sessions are split into buckets a little longer than the quiet period, so that a
+    busy session (such as the shared anonymous one) is spread over many tasks; the next
+    request that matters is in the same bucket or is the first of the next one.
     """
     v = views.dropDuplicates(["view_id"]).select("view_id", "session_id", "requested_at", "layer")
-    v = v.withColumn("_us", F.unix_micros("requested_at")).withColumn("_b", F.floor(F.col("_us") / 1_000_000))
+    v = v.withColumn("_us", F.unix_micros("requested_at")).withColumn("_b", _bucket(F.col("_us"), quiet_ms))
     w = Window.partitionBy("session_id", "_b").orderBy("_us", "view_id")
     v = v.withColumn("_next", F.lead("_us").over(w))
     first = v.groupBy("session_id", "_b").agg(F.min("_us").alias("_first")).withColumn("_b", F.col("_b") - 1)
@@ -171,7 +176,7 @@ def run_debounce(spark: SparkSession, source: str, root: str, quiet_ms: int = DE
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = ledger.add(batch, batch_id)
-        sec = F.floor(F.unix_micros("requested_at") / 1_000_000)
+        sec = _bucket(F.unix_micros("requested_at"), quiet_ms)
         # A new request changes its own outcome and that of earlier requests within the quiet period.
         keys = new.select("session_id", F.explode(F.array(sec - 1, sec)).alias("_b")).distinct()
         ctx_keys = keys.select("session_id", F.explode(F.array(F.col("_b"), F.col("_b") + 1)).alias("_b")).distinct()
@@ -228,7 +233,7 @@ def viewport_request_stream(spark: SparkSession, data_dir: str, root: str | None
     """
     from accessgap.plans.refresh import published_run, refresh_layers
     from accessgap.session import scratch_path
-    layers_root = layers_root or scratch_path(spark, "published-layers")
+    layers_root = layers_root or scratch_path(spark, f"published-layers-{os.urandom(6).hex()}")
     if published_run(spark, layers_root) is None:
         refresh_layers(spark, data_dir, layers_root)
     root = root or scratch_path(spark, f"stream-answers-{os.urandom(6).hex()}")
