@@ -10,7 +10,8 @@ least one. An empty subset says nothing; a set with many of them adds signatures
 Pairs are never listed within a group of copies:
 1. Equal sets are merged first. Sets of which too few shingles occur in any other set have no partner and need no
    signatures; a fixed part of all hashes tells that.
-2. Each set is compared with two members of each of its signatures, chosen by hash. Links form first groups.
+2. Each set is compared with two members of each of its signatures, chosen by hash. It checks the
+   nearest of them, and links form first groups.
 3. Only sets of different groups that share a signature are then compared, leaving out the group that a signature
    mostly belongs to. A sketch of 256 parity bits, whose distance never exceeds the true one, rules out nearly all
    dissimilar pairs before the exact check.
@@ -36,6 +37,8 @@ from accessgap.session import cut_lineage, write_counted
 BAND_WIDTH = 1.4
 CUTS = 4
 KNOWN_WORDS = 300_000
+# Hubs that a set is checked with for the first groups. Links that this leaves out are found between the groups.
+NEAREST_HUBS = 8
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)]
 
 
@@ -249,7 +252,9 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", length
     facts = sets.select("set", "size", *bits)
     pairs = members.select(F.col("set").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a <> b").distinct()
     near = (pairs.join(facts.alias("x"), F.col("a") == F.col("x.set")).join(facts.alias("y"), F.col("b") == F.col("y.set"))
-            .where(may_link("x", "y", percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+            .where(may_link("x", "y", percent)).groupBy("a").agg(F.sort_array(F.collect_list(F.struct(sketch_distance("x", "y").alias("far"), "b"))).alias("hubs"))
+            .select("a", F.explode(F.slice("hubs.b", 1, NEAREST_HUBS)).alias("b"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = checked_links(cut_lineage(near, "near-pairs"), docs, length, percent)
     groups = cut_lineage(grouped_by(links, sets.select("set")), "first-groups")
 

@@ -131,7 +131,7 @@ def test_packing_holds_every_token_once(docs):
 
 def test_model_tells_prose_from_junk(spark):
     chance = random.Random(2)
-    good = [" ".join(chance.choices(WORDS[:12], k=60)) for _ in range(60)]
+    good = [" ".join(chance.choice(WORDS[i % 2:12:2]) for i in range(60)) for _ in range(60)]  # no word twice in a row
     junk = ["## $$9 %% " * 20, "baran " * 60, " ".join(w.upper() + "!!" for w in WORDS * 2)]
     rows = [(i, t, "en") for i, t in enumerate([*good, *junk, "", None])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
