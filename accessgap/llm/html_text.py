@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from accessgap.llm.common import broadcast_if_small, read, small_batches
 from accessgap.session import cut_lineage
 
-# Elements that hold no text of the page, those that start a block of text, and those without an end tag.
+# Elements that hold no text of the page, those of them that may hold blocks, those that start a block, and those without an end tag.
 SILENT = frozenset("script style template noscript head iframe object svg math canvas select textarea button".split())
+HOLD_BLOCKS = frozenset("template noscript iframe object svg math".split())
 BLOCKS = frozenset("""html body p div h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th section
     article main header footer nav aside form fieldset figure figcaption blockquote pre address details summary dialog hr menu""".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -48,7 +49,7 @@ class PageBlocks(HTMLParser):
         self.open: list[tuple[str, str, float | None]] = []
         self.blocks: list[tuple[str, float | None, str]] = []
         self.text: list[str] = []
-        self.silent = 0
+        self.silent: list[str] = []
 
     def end_block(self) -> None:
         text = SPACE.sub(" ", "".join(self.text)).strip()
@@ -69,11 +70,11 @@ class PageBlocks(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in SILENT:
-            self.silent += 1
+            self.silent.append(tag)
         elif tag == "br":
             self.text.append(" ")
-        elif tag in BLOCKS:
-            self.silent = 0  # a head or button that was never closed
+        elif tag in BLOCKS and HOLD_BLOCKS.isdisjoint(self.silent):
+            self.silent.clear()  # a head or button that was never closed
             self.end_block()
             while self.open and (self.open[-1][0] == "p" or self.open[-1][0] in SIBLINGS.get(tag, ())):
                 self.open.pop()
@@ -84,9 +85,9 @@ class PageBlocks(HTMLParser):
                 self.open.append((tag, path, self.declared(tag, own)))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in SILENT:
-            self.silent = max(0, self.silent - 1)
-        elif tag in BLOCKS:
+        if tag in self.silent:
+            del self.silent[self.silent.index(tag):]
+        elif tag in BLOCKS and HOLD_BLOCKS.isdisjoint(self.silent):
             self.end_block()
             for i in range(len(self.open) - 1, -1, -1):
                 if self.open[i][0] == tag:

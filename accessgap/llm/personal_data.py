@@ -26,7 +26,9 @@ IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Strings that may be identifiers, and words of their surroundings.
-CANDIDATE = re.compile(r"(?<!\S)[\"'(<\[]*([^\s\"'()<>\[\],;]*[0-9@][^\s\"'()<>\[\],;]*?)[\"')>\].:!?]*(?=[\s,;]|\Z)")
+# Possessive, so that a long string is read once.
+CANDIDATE = re.compile(r"(?<!\S)[\"'(<\[]*+([^\s\"'()<>\[\],;]++)(?=[\"')>\].:!?]*+(?:[\s,;]|\Z))")
+TELLING = re.compile("[0-9@]")
 ROUNDS = 3
 LEAST_SEEDS = 5
 CONFIDENCE = 0.7
@@ -84,13 +86,16 @@ def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     instance = [*span, ("value", pa.string()), ("patterns", pa.list_(pa.string()))]
     for batch in batches:
         spans, instances = [], []
-        for value in batch.column("text"):
-            text = value.as_py() or ""
+        for item in batch.column("text"):
+            text = item.as_py() or ""
             known = base_spans(text)
             places: list = list(known)
             covered = 0
             for m in CANDIDATE.finditer(text):
-                start, end = m.span(1)
+                value = m[1].rstrip(".:!?")
+                if not TELLING.search(value):
+                    continue
+                start, end = m.start(1), m.start(1) + len(value)
                 while covered < len(known) and known[covered][1] <= start:
                     covered += 1
                 if end - start >= 5 and not any(s < end and start < e for s, e, _ in known[covered:covered + 4]):

@@ -141,7 +141,7 @@ def test_model_tells_prose_from_junk(spark):
 
 def test_page_blocks():
     page = """<html><head><title>t</title><script>var a = "</p>";</script></head><body><nav><a>Menu</a></nav>
-        <article><h1>A &amp; B</h1><p>one <b>two<br>three<p>four&nbsp;five<div class="ad">buy</div><section id=comments>hm</section>
+        <article><h1>A &amp; B</h1><p>one <b>two<br>three<p>four&nbsp;five<noscript><p>no script</p></noscript><div class="ad">buy</div><section id=comments>hm</section>
         </article><aside>more</aside><footer>end</footer>"""
     assert [t for _, declared, t in html_text.page_blocks(page) if declared] == ["A & B", "one two three", "four five"]
     assert html_text.page_blocks(None) == [] and html_text.page_blocks("plain") == [("", None, "plain")]
@@ -177,10 +177,10 @@ def test_base_spans_equal_plain_patterns():
 
 def test_contexts_reveal_new_identifiers(spark):
     # Made-up addresses; one is in a form that no fixed pattern knows.
-    rows = [(i, f"please write to u{i}@mail.example today") for i in range(30)] + [(50, "please write to ann@@corp today"), (51, None)]
+    rows = [(i, f"please write to u{i}@mail.example today") for i in range(30)] + [(50, "please write to ann@@corp today"), (51, None), (52, "7" * 200_000 + '"x')]
     found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
     spans = {r["doc_id"]: [(s["start"], s["end"], s["kind"]) for s in r["spans"]] for r in found.collect()}
-    assert spans[50] == [(16, 25, "email")] and spans[51] == [] and spans[3] == [(16, 31, "email")]
+    assert spans[50] == [(16, 25, "email")] and spans[51] == spans[52] == [] and spans[3] == [(16, 31, "email")]
 
 
 def test_empty_tables(spark, docs, tmp_path):
