@@ -39,6 +39,8 @@ CUTS = 4
 KNOWN_WORDS = 300_000
 # Hubs that a set is checked with for the first groups. Links that this leaves out are found between the groups.
 NEAREST_HUBS = 8
+# Orders in which signatures choose hubs. With few, the sets of a large group share hubs and make fewer pairs with them.
+HUB_ORDERS = 4
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)]
 
 
@@ -244,7 +246,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", length
     able = cut_lineage(able, "sets-with-partners")
     signed = docs.join(broadcast_if_small(able), "id", "left_semi").mapInArrow(signed_sets(length, percent), f"id {id_type}, signatures array<long>")
     signed = cut_lineage(signed.dropDuplicates(["id"]), "signed-sets").select(F.col("id").alias("set"), F.explode("signatures").alias("signature"))
-    order = F.xxhash64("set", "signature")
+    order = F.xxhash64("set", F.pmod("signature", F.lit(HUB_ORDERS)))
     shared = signed.groupBy("signature").agg(F.count("*").alias("n"), F.min_by("set", order).alias("first"),
                                              F.max_by("set", order).alias("last")).where("n > 1").drop("n")
     members = cut_lineage(signed.join(shared, "signature"), "shared-signatures")
