@@ -4,6 +4,7 @@ including the odd copy with nulls, repeated rows and repeated keys."""
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -115,3 +116,48 @@ def test_crosstab_adds_up(case, spark):
     tot = serving.double_burden_totals(spark, folder).first()
     assert sum(c.tracts for c in severe) == tot.tract_count
     assert sum(c.population for c in severe) == tot.population_affected
+
+
+@pytest.mark.parametrize("case", ["sf0.001"], indirect=True)
+def test_site_reports_match(case, spark):
+    folder, _, tr, fac, sto, _ = case
+    assert dict(map(tuple, sites.facility_type_counts(spark, folder).collect())) == Counter(fac.type)
+    assert dict(map(tuple, sites.store_type_counts(spark, folder).collect())) == {"grocery_store": len(sto)}
+    medicaid = sum("19" in (v or "") for v in fac.t18_19)
+    beds = sum(ref.num(v) is not None for v in fac.capacity)
+    assert tuple(sites.facility_profile(spark, folder).first()) == (len(fac), medicaid, beds)
+    inside = Counter([*zip(fac.census_tract, fac.type), *((t, "grocery_store") for t in sto.census_tract)])
+    found = {(r.census_tract_id, r.type): r.sites for r in zones.sites_per_tract_by_type(spark, folder).collect()}
+    assert len(found) == 8 * len(tr) and {k: n for k, n in found.items() if n} == inside
+
+
+@pytest.mark.parametrize("case", ["sf0.001"], indirect=True)
+def test_zone_reports_match(case, spark):
+    folder, _, tr, _, sto, z = case
+    for query, severity in [(zones.food_severity_histogram, z.food_severity), (zones.care_severity_histogram, z.care_severity)]:
+        assert {r.severity: r.tracts for r in query(spark, folder).collect()} == {**Counter(severity), "total": len(z)}
+    for r in zones.hospital_coverage_curve(spark, folder).collect():
+        near = z[z.hospital_m <= r.radius_m]
+        assert (r.tracts, r.population) == (len(near), sum(int(p) for p in near.population if not pd.isna(p)))
+    for query, column in [(zones.farthest_from_grocery, "grocery_m"), (zones.farthest_from_hospital, "hospital_m")]:
+        far = z.dropna(subset=[column]).sort_values([column, "census_tract_id"], ascending=[False, True])[:3]
+        found = sorted(query(spark, folder).collect(), key=lambda r: r["rank"])
+        assert [r.census_tract_id for r in found] == list(far.census_tract_id)
+        assert [r.distance_m for r in found] == pytest.approx(list(far[column]), abs=0.51)
+    s = zones.food_coverage_summary(spark, folder).first()
+    assert (s.with_distance, s.without_distance, s.stores_in_tracts) == (z.grocery_m.notna().sum(), z.grocery_m.isna().sum(), len(sto))
+    assert (s.avg_distance_m, s.max_distance_m) == pytest.approx((z.grocery_m.mean(), z.grocery_m.max()), abs=0.51)
+    assert s.tracts_without_store == len(set(tr.census_tract_id) - set(sto.census_tract))
+
+
+@pytest.mark.parametrize("case", ["sf0.001"], indirect=True)
+def test_map_filters_and_caps_match(case, spark):
+    folder, _, tr, fac, _, z = case
+    high = serving.food_deserts_layer(spark, folder, severity="high", cap=3).collect()
+    assert sorted(r.census_tract_id for r in high) == sorted(z[z.food_severity == "high"].census_tract_id)[:3]
+    open_to = fac[(fac.type == "clinic") & fac.t18_19.map(lambda v: "19" in (v or ""))]
+    found = serving.healthcare_layer(spark, folder, type_="clinic", accepts_medicaid="true", cap=4).collect()
+    assert sorted(r.facid for r in found) == sorted(open_to.facid)[:4]
+    severe = z[z.food_severity.isin(["high", "critical"]) & z.care_severity.isin(["high", "critical"])]
+    counties = Counter(tr.set_index("census_tract_id").county_fips[severe.census_tract_id])
+    assert {r.county_fips: r.tract_count for r in serving.double_burden_by_county(spark, folder).collect()} == counties
