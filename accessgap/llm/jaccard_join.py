@@ -8,9 +8,9 @@ are equal in both sets. A signature is the content of such a subset of pieces; s
 least one. An empty subset says nothing; a set with many of them adds signatures over another cut of its hashes.
 
 Pairs are never listed within a group of copies:
-1. Equal sets are merged first. Sets of which too few shingles occur in any other set have no partner and need no
+1. Equal sets are merged first. Sets of which too many shingles occur in no other set have no partner and need no
    signatures; a fixed part of all hashes tells that.
-2. Each set is compared with two members of each of its signatures, chosen by hash. It checks the
+2. Each set is compared with two members of each of its signatures, the first and the last. It checks the
    nearest of them, and links form first groups.
 3. Only sets of different groups that share a signature are then compared, leaving out the group that a signature
    mostly belongs to. A sketch of 256 parity bits, whose distance never exceeds the true one, rules out nearly all
@@ -39,8 +39,8 @@ CUTS = 4
 KNOWN_WORDS = 300_000
 # Hubs that a set is checked with for the first groups. Links that this leaves out are found between the groups.
 NEAREST_HUBS = 8
-# Orders in which signatures choose hubs. With few, the sets of a large group share hubs and make fewer pairs with them.
-HUB_ORDERS = 4
+# The part of all shingles searched for those of a single set, as a multiple of the share in which similar sets may differ.
+WINDOW = 1.5
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)]
 
 
@@ -145,34 +145,45 @@ def set_signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(found)) if found else np.empty(0, np.uint64)
 
 
-def set_features(length: int, percent: int):
-    """For mapInArrow: rows of (id, text) to id, size, two sums that name the set, sketch, and its shingles in the window.
+def set_names(hashes: np.ndarray) -> tuple[np.uint64, np.uint64]:
+    """Two sums that, with its size, name a set."""
+    return hashes.sum(dtype=np.uint64), mixed(hashes + ODD[0]).sum(dtype=np.uint64)
 
-    The window is a fixed part of all hashes, twice the share in which sets may differ. `needed` is how many of the
-    set's shingles in it must be in another set for that to be similar enough.
-    """
-    end = np.uint64(min(2.0 ** 64 * 2 * (100 - percent) / 100, 2.0 ** 63))
 
+def set_features(length: int):
+    """For mapInArrow: rows of (id, text) to id, size, the two sums that name the set, and its sketch."""
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, name, sketch, window = [], [], [], []
+            size, name, sketch = [], [], []
             for text in batch.column("text"):
                 hashes = shingle_hashes(text.as_py(), length)
                 size.append(len(hashes))
-                name.append((hashes.sum(dtype=np.uint64), mixed(hashes + ODD[0]).sum(dtype=np.uint64)))
+                name.append(set_names(hashes))
                 odd = np.bincount((hashes & np.uint64(255)).astype(np.int64), minlength=256) & 1
                 sketch.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
-                window.append(hashes[:np.searchsorted(hashes, end)].view(np.int64))
             names = np.array(name, np.uint64).reshape(-1, 2).view(np.int64)
             bits = np.array(sketch, np.int64).reshape(-1, 4)
-            needed = [len(w) - n * (100 - percent) // 100 for w, n in zip(window, size)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(size, pa.int64()), pa.array(names[:, 0]), pa.array(names[:, 1]),
-                 *[pa.array(bits[:, i]) for i in range(4)], pa.array(needed, pa.int64()), lists(window)],
-                names=["id", "size", "name1", "name2", "bits0", "bits1", "bits2", "bits3", "needed", "shingles"])
+                 *[pa.array(bits[:, i]) for i in range(4)]],
+                names=["id", "size", "name1", "name2", "bits0", "bits1", "bits2", "bits3"])
     return features
 
 
+def window_shingles(length: int, percent: int):
+    """For mapInArrow: rows of text to (name1, shingle) for the set's shingles in the window, a fixed part of all hashes."""
+    end = np.uint64(2.0 ** 64 * min(WINDOW * (100 - percent) / 100, 0.5))
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_hashes(text.as_py(), length) for text in batch.column("text")]
+            inside = [hashes[:np.searchsorted(hashes, end)] for hashes in sets]
+            names = np.array([set_names(hashes)[0] for hashes in sets], np.uint64).repeat([len(w) for w in inside])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x.view(np.int64)) for x in (names, np.concatenate([np.empty(0, np.uint64), *inside]))], names=["name1", "shingle"])
+    return shingles
+
+
 def lists(arrays: list[np.ndarray]) -> pa.ListArray:
     ends = np.concatenate(([0], np.cumsum([len(a) for a in arrays]))).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *arrays])))
@@ -187,15 +198,39 @@ def signed_sets(length: int, percent: int):
     return signed
 
 
+def parities(hashes: np.ndarray) -> bytes:
+    """At least one bit for each shingle: the parity of how many fall on it."""
+    bits = 1 << max(8, len(hashes).bit_length())
+    return np.packbits((np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(np.uint8)).tobytes()
+
+
+def parity_distance(a: bytes, b: bytes) -> int:
+    """Least number of shingles in which two sets differ. The longer parities are folded to the length of the shorter."""
+    short, long = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    return int(np.bitwise_count(short ^ np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)).sum())
+
+
 def whole_sets(length: int):
-    """For mapInArrow: rows of (id, text) to id and the hashes of the set."""
+    """For mapInArrow: rows of (id, text) to id, the set's size, its parities and its hashes."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_hashes(text.as_py(), length).view(np.int64) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), lists(found)], names=["id", "hashes"])
+            found = [shingle_hashes(text.as_py(), length) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(map(len, found), pa.int64()), pa.array(map(parities, found), pa.binary()),
+                 lists([hashes.view(np.int64) for hashes in found])], names=["id", "size", "parities", "hashes"])
     return sets
 
 
+def close_pairs(percent: int):
+    """For mapInArrow: those of the pairs (a, b, size, parities_a, parities_b) whose parities allow the similarity."""
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch.column(c).to_pylist() for c in ("size", "parities_a", "parities_b")))
+            near = [parity_distance(a, b) * percent <= size * (100 - percent) for size, a, b in rows]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+    return close
+
+
 def sketch_distance(a: str, b: str) -> Column:
     """Least number of shingles in which two sets differ, by their parity bits."""
     parts = [F.bit_count(F.col(f"{a}.bits{i}").bitwiseXOR(F.col(f"{b}.bits{i}"))) for i in range(4)]
@@ -209,11 +244,17 @@ def may_link(a: str, b: str, percent: int) -> Column:
 
 
 def checked_links(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) of ids whose whole sets are similar enough."""
+    """Those of the pairs (a, b) of ids whose whole sets are similar enough.
+
+    Parities, a hundredth of a set's size, rule out nearly all others before whole sets are moved.
+    """
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = docs.join(broadcast_if_small(ids), "id", "left_semi").select("id", "text")
     id_type = docs.schema["id"].dataType.simpleString()
-    sets = cut_lineage(texts.mapInArrow(whole_sets(length), f"id {id_type}, hashes array<long>").dropDuplicates(["id"]), "shingle-sets")
+    sets = cut_lineage(texts.mapInArrow(whole_sets(length), f"id {id_type}, size long, parities binary, hashes array<long>").dropDuplicates(["id"]), "shingle-sets")
+    first, second = (sets.select(F.col("id").alias(x), F.col("size").alias(f"size_{x}"), F.col("parities").alias(f"parities_{x}")) for x in ("a", "b"))
+    close = pairs.join(first, "a").join(second, "b").select("a", "b", F.least("size_a", "size_b").alias("size"), "parities_a", "parities_b")
+    pairs = cut_lineage(close.mapInArrow(close_pairs(percent), f"a {id_type}, b {id_type}"), "close-pairs")
     first, second = (sets.select(F.col("id").alias(x), F.col("hashes").alias(f"hashes_{x}")) for x in ("a", "b"))
     both = pairs.join(first, "a").join(second, "b").withColumn("common", F.size(F.array_intersect("hashes_a", "hashes_b")))
     either = F.size("hashes_a") + F.size("hashes_b") - F.col("common")
@@ -232,23 +273,22 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", length
     small_batches(docs.sparkSession)
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     id_type = docs.schema["id"].dataType.simpleString()
-    rows = cut_lineage(docs.mapInArrow(set_features(length, percent), f"""id {id_type}, size long, name1 long, name2 long,
-        bits0 long, bits1 long, bits2 long, bits3 long, needed long, shingles array<long>"""), "shingle-features")
+    rows = cut_lineage(docs.mapInArrow(set_features(length), f"""id {id_type}, size long, name1 long, name2 long,
+        bits0 long, bits1 long, bits2 long, bits3 long"""), "shingle-features")
     name = ["size", "name1", "name2"]
     bits = [f"bits{i}" for i in range(4)]
     sets = cut_lineage(rows.where("size > 0").groupBy(*name).agg(
-        F.min("id").alias("set"), F.first("needed").alias("needed"), *[F.first(c).alias(c) for c in bits]), "shingle-names")
+        F.min("id").alias("set"), *[F.first(c).alias(c) for c in bits]), "shingle-names")
 
-    window = rows.select("id", "name1", F.explode("shingles").alias("shingle"))
-    common = window.groupBy("shingle").agg(F.min("name1").alias("a"), F.max("name1").alias("b")).where("a <> b").select("shingle")
-    shared = window.join(common, "shingle").groupBy(F.col("id").alias("set")).agg(F.count("*").alias("shared"))
-    able = sets.join(shared, "set", "left").where(F.coalesce("shared", F.lit(0)) >= F.col("needed")).select(F.col("set").alias("id"))
+    window = docs.select("text").mapInArrow(window_shingles(length, percent), "name1 long, shingle long")
+    lone = (window.groupBy("shingle").agg(F.min("name1").alias("name1"), F.max("name1").alias("last")).where("name1 = last")
+            .groupBy("name1").agg(F.count("*").alias("lone")))
+    able = sets.join(lone, "name1", "left").where(F.coalesce("lone", F.lit(0)) * 100 <= F.col("size") * (100 - percent)).select(
+        F.col("set").alias("id"))
     able = cut_lineage(able, "sets-with-partners")
     signed = docs.join(broadcast_if_small(able), "id", "left_semi").mapInArrow(signed_sets(length, percent), f"id {id_type}, signatures array<long>")
     signed = cut_lineage(signed.dropDuplicates(["id"]), "signed-sets").select(F.col("id").alias("set"), F.explode("signatures").alias("signature"))
-    order = F.xxhash64("set", F.pmod("signature", F.lit(HUB_ORDERS)))
-    shared = signed.groupBy("signature").agg(F.count("*").alias("n"), F.min_by("set", order).alias("first"),
-                                             F.max_by("set", order).alias("last")).where("n > 1").drop("n")
+    shared = signed.groupBy("signature").agg(F.min("set").alias("first"), F.max("set").alias("last")).where("first <> last")
     members = cut_lineage(signed.join(shared, "signature"), "shared-signatures")
 
     facts = sets.select("set", "size", *bits)

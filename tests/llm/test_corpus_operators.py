@@ -75,6 +75,17 @@ def test_similar_sets_share_a_signature():
             assert one & two or out == 0
 
 
+def test_parities_never_exceed_the_true_distance():
+    chance = random.Random(4)
+    for size in [1, 200, 255, 256, 257, 1000, 5000]:
+        pool = jaccard_join.mixed(np.array(chance.sample(range(10**9), 3 * size), "uint64"))
+        a = pool[:size]
+        for start, end in [(0, size), (size // 10, size + size // 5), (size, 3 * size)]:
+            b = pool[start:end]
+            found = jaccard_join.parity_distance(jaccard_join.parities(a), jaccard_join.parities(b))
+            assert found <= len(np.setxor1d(a, b)) and (start < size or size == 1 or found > size // 4)
+
+
 def test_mix_meets_targets(docs):
     sizes = docs.select("source", mixing.word_count(docs.text).alias("size"))
     rows = mixing.source_targets(sizes).collect()
