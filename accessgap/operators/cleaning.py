@@ -126,15 +126,27 @@ def normalized_label(label: Column) -> Column:
     return F.upper(tt.strip(label))
 
 
-def facility_filters(raw: DataFrame, region) -> dict[str, DataFrame]:
-    """The facility load's filter steps in order, as named DataFrames."""
+def filter_steps(raw: DataFrame, conditions: dict[str, Column]) -> dict[str, DataFrame]:
+    """`raw` as the step "read", then what each condition leaves of the step before it."""
     steps = {"read": raw}
-    steps["region"] = filter_region(raw, F.col("fips_county_code"), region)
-    steps["open"] = steps["region"].where(F.upper(F.col("fac_status_type_code")) == "OPEN")
-    steps["coordinates"] = steps["open"].where(~tt.is_blank(F.col("latitude")) & ~tt.is_blank(F.col("longitude")))
+    for name, condition in conditions.items():
+        raw = steps[name] = raw.where(condition)
     return steps
 
 
+def facility_conditions(region) -> dict[str, Column]:
+    """What each filter step of the facility load asks of a row, in order."""
+    codes = region_codes(region)
+    return {"region": F.lit(True) if codes is None else F.col("fips_county_code").isin(codes),
+            "open": F.upper(F.col("fac_status_type_code")) == "OPEN",
+            "coordinates": ~tt.is_blank(F.col("latitude")) & ~tt.is_blank(F.col("longitude"))}
+
+
+def facility_filters(raw: DataFrame, region) -> dict[str, DataFrame]:
+    """The facility load's filter steps in order, as named DataFrames."""
+    return filter_steps(raw, facility_conditions(region))
+
+
 def conform_facilities(kept: DataFrame) -> DataFrame:
     """Typed facility rows from rows that passed the filters (strict coordinates)."""
     lat = parse_coordinate(F.col("latitude"), strict=True)
@@ -151,6 +163,19 @@ def conform_facilities(kept: DataFrame) -> DataFrame:
     )
 
 
+def retailer_conditions(box=tx.RETAILER_BOX, categories=tx.GROCERY_CATEGORIES) -> dict[str, Column]:
+    """What each filter step of the grocery load asks of a row with its coordinates, in order."""
+    xmin, ymin, xmax, ymax = box
+    return {"coordinates": F.col("_lat").isNotNull() & F.col("_lng").isNotNull(),
+            "box": F.col("_lng").between(xmin, xmax) & F.col("_lat").between(ymin, ymax),
+            "category": tt.strip(F.coalesce(F.col("store_type"), F.lit(""))).isin(categories)}
+
+
+def with_coordinates(retailers: DataFrame) -> DataFrame:
+    """`retailers` with _lat and _lng, NULL where the text is not a number."""
+    return retailers.withColumn("_lat", tt.to_double(F.col("latitude"))).withColumn("_lng", tt.to_double(F.col("longitude")))
+
+
 def retailer_filters(raw: DataFrame, box=tx.RETAILER_BOX, categories=tx.GROCERY_CATEGORIES) -> dict[str, DataFrame]:
     """The grocery load's steps up to the spatial join, in order, as named DataFrames.
 
@@ -159,12 +184,7 @@ def retailer_filters(raw: DataFrame, box=tx.RETAILER_BOX, categories=tx.GROCERY_
     with a map-side partial step, so a chain with many listings never gathers its
     rows in one task.
     """
-    xmin, ymin, xmax, ymax = box
-    steps = {"read": raw}
-    with_xy = raw.withColumn("_lat", tt.to_double(F.col("latitude"))).withColumn("_lng", tt.to_double(F.col("longitude")))
-    steps["coordinates"] = with_xy.where(F.col("_lat").isNotNull() & F.col("_lng").isNotNull())
-    steps["box"] = steps["coordinates"].where(F.col("_lng").between(xmin, xmax) & F.col("_lat").between(ymin, ymax))
-    steps["category"] = steps["box"].where(tt.strip(F.coalesce(F.col("store_type"), F.lit(""))).isin(categories))
+    steps = filter_steps(with_coordinates(raw), retailer_conditions(box, categories))
     steps["dedupe"] = first_listings(steps["category"])
     steps["name"] = steps["dedupe"].where(~tt.is_blank(F.col("store_name")))
     return steps

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,22 +35,29 @@ def ranked(df: DataFrame, order: list[Column], k: int, columns: list[Column]) ->
     return top.select(F.row_number().over(w).cast("int").alias("rank"), *columns)
 
 
-def funnel(steps: list[tuple[str, DataFrame]]) -> DataFrame:
+def passing_counts(df: DataFrame, conditions: dict[str, Column], read: str = "read") -> DataFrame:
+    """One row: the rows of `df` as `read`, then per condition those that meet it and all before it. One scan."""
+    met, counts = F.lit(True), [F.count(F.lit(1)).alias(read)]
+    for name, condition in conditions.items():
+        met = met & condition
+        counts.append(F.count_if(met).alias(name))
+    return df.agg(*counts)
+
+
+def funnel(counts: list[DataFrame]) -> DataFrame:
     """Rows left after each step and rows dropped by it (0 for the first step).
 
-    The counts of all steps come from one union, so Spark plans a single job
-    whose scans are shared where the plans allow.
+    Each of `counts` is one row whose columns are consecutive steps, so the steps of one table share its scan.
     """
-    parts = [df.agg(F.count(F.lit(1)).alias("rows_left")).select(F.lit(i + 1).alias("step_no"),
-                                                                  F.lit(name).alias("step"), "rows_left")
-             for i, (name, df) in enumerate(steps)]
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    w = Window.orderBy("step_no")
-    prev = F.lag("rows_left").over(w)
-    return u.select(F.col("step_no").cast("int").alias("step_no"), "step", F.col("rows_left").cast("bigint").alias("rows_left"),
-                    F.coalesce(prev - F.col("rows_left"), F.lit(0)).cast("bigint").alias("rows_dropped"))
+    parts, before = [], 0
+    for row in counts:
+        steps = F.array(*[F.struct(F.lit(before + i + 1).alias("step_no"), F.lit(c).alias("step"),
+                                   F.col(c).cast("bigint").alias("rows_left")) for i, c in enumerate(row.columns)])
+        parts.append(row.select(F.explode(steps).alias("s")).select("s.*"))
+        before += len(row.columns)
+    dropped = F.lag("rows_left").over(Window.orderBy("step_no")) - F.col("rows_left")
+    return reduce(DataFrame.unionByName, parts).select(
+        "step_no", "step", "rows_left", F.coalesce(dropped, F.lit(0)).cast("bigint").alias("rows_dropped"))
 
 
 def reconcile(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -69,9 +69,8 @@ def facility_coordinate_audit(spark: SparkSession, data_dir: str, region=tx.DEFA
 def facility_load_funnel(spark: SparkSession, data_dir: str, region=tx.DEFAULT_REGION) -> DataFrame:
     """Rows left and dropped after each step of the facility load."""
     layers = AccessLayers.shared(spark, data_dir, region)
-    steps = cl.facility_filters(layers.raw.facility_listing, region)
-    return rp.funnel([(k, steps[k]) for k in ["read", "region", "open", "coordinates"]]
-                     + [("inside_tract", layers.facilities)])
+    return rp.funnel([rp.passing_counts(layers.raw.facility_listing, cl.facility_conditions(region)),
+                      rp.passing_counts(layers.facilities, {}, "inside_tract")])
 
 
 def facility_type_counts(spark: SparkSession, data_dir: str, region=tx.DEFAULT_REGION) -> DataFrame:
@@ -133,9 +132,10 @@ def retailer_category_breakdown(spark: SparkSession, data_dir: str) -> DataFrame
 def retailer_load_funnel(spark: SparkSession, data_dir: str, region=tx.DEFAULT_REGION) -> DataFrame:
     """Rows left and dropped after each step of the grocery store load."""
     layers = AccessLayers.shared(spark, data_dir, region)
-    steps = cl.retailer_filters(layers.raw.retailer_listing)
-    return rp.funnel([(k, steps[k]) for k in ["read", "coordinates", "box", "category", "dedupe", "name"]]
-                     + [("inside_tract", layers.stores)])
+    raw = layers.raw.retailer_listing
+    return rp.funnel([rp.passing_counts(cl.with_coordinates(raw), cl.retailer_conditions()),
+                      rp.passing_counts(cl.retailer_filters(raw)["dedupe"], {"name": ~tt.is_blank(F.col("store_name"))}, "dedupe"),
+                      rp.passing_counts(layers.stores, {}, "inside_tract")])
 
 
 # DuckDB statement of retailer_first_listings, for tests (GROUP BY puts NULLs together).

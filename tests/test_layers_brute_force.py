@@ -9,6 +9,8 @@ from collections import Counter
 import pandas as pd
 import pytest
 
+from accessgap.functions import taxonomy as tx
+from accessgap.operators import cleaning as cl
 from accessgap.plans import serving, sites, zones
 from accessgap.plans.layers import AccessLayers
 
@@ -106,6 +108,10 @@ def test_funnel_ends_at_layer_size(case, spark):
     r = sites.retailer_load_funnel(spark, folder).orderBy("step_no").collect()
     assert r[-1].rows_left == len(sto)
     assert all(x.rows_dropped >= 0 for x in f + r)
+    for rows, steps, listing, region in [(f, cl.facility_filters, "facility_listing", [tx.DEFAULT_REGION]),
+                                         (r, cl.retailer_filters, "retailer_listing", [])]:
+        filtered = steps(spark.read.parquet(f"{folder}/{listing}.parquet"), *region)
+        assert [(x.step, x.rows_left) for x in rows[:-1]] == [(k, df.count()) for k, df in filtered.items()]
 
 
 def test_crosstab_adds_up(case, spark):
