@@ -150,6 +150,17 @@ def test_model_tells_prose_from_junk(spark):
     assert all(kept[i] for i in range(60)) and not any(kept[i] for i in range(60, 65))
 
 
+def test_languages_without_trusted_texts_have_their_own_limit(spark):
+    chance = random.Random(4)
+    hebrew = str.maketrans("abcdefghijklmnopqrstuvwxyz", "".join(chr(0x5D0 + i) for i in range(26)))  # made-up words
+    good = [" ".join(chance.choice(WORDS[i % 2:12:2]) for i in range(60)) for _ in range(100)]
+    rows = [(i, t, "en") for i, t in enumerate(good)] + [(100 + i, t.translate(hebrew), "he") for i, t in enumerate(good[:40])]
+    rows += [(200 + i, " ".join(f"#{w}!" for w in t.split()), "xx") for i, t in enumerate(good[:40])]  # every word is an odd string
+    docs = spark.createDataFrame([*rows, (300, "## $$9 %% " * 20, "he")], "doc_id long, text string, lang string")
+    kept = {r["doc_id"]: r["kept"] for r in quality.judge(docs, docs.where("doc_id < 60").select("doc_id")).collect()}
+    assert [i for i in kept if not kept[i]] == [300]
+
+
 def test_page_blocks():
     page = """<html><head><title>t</title><script>var a = "</p>";</script></head><body><nav><a>Menu</a></nav>
         <article><h1>A &amp; B</h1><p>one <b>two<br>three<p>four&nbsp;five<noscript><p>no script</p></noscript><div class="ad">buy</div><section id=comments>hm</section>
