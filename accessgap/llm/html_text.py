@@ -21,8 +21,8 @@ from accessgap.llm.common import broadcast_if_small, read, small_batches
 from accessgap.session import cut_lineage
 
 # Elements that hold no text of the page, those of them that may hold blocks, those that start a block, and those without an end tag.
-SILENT = frozenset("script style template noscript head iframe object svg math canvas select textarea button".split())
-HOLD_BLOCKS = frozenset("template noscript iframe object svg math".split())
+SILENT = frozenset("script style template noscript head iframe object svg canvas select textarea button annotation annotation-xml".split())
+HOLD_BLOCKS = frozenset("template noscript iframe object svg annotation-xml".split())
 BLOCKS = frozenset("""html body p div h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th section
     article main header footer nav aside form fieldset figure figcaption blockquote pre address details summary dialog hr menu""".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())

@@ -169,6 +169,12 @@ def test_page_blocks():
     assert html_text.page_blocks(None) == [] and html_text.page_blocks("plain") == [("", None, "plain")]
 
 
+def test_formulas_stay_in_their_sentence():
+    page = """<p>If <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding="application/x-tex">x=2</annotation>
+        <annotation-xml><p>two</p></annotation-xml></semantics></math> holds, stop.</p>"""
+    assert [t for _, _, t in html_text.page_blocks(page)] == ["If x=2 holds, stop."]
+
+
 def test_site_tree_removes_what_all_pages_repeat(spark):
     pages = [(i, f"http://a.example/{i}", f"<div class=top><div>Welcome</div></div><div class=txt><div>Story {i}</div>{'<div>more %d</div>' % i * (i % 4)}</div>")
              for i in range(12)]
