@@ -3,13 +3,18 @@
 The element trees of all pages of a host are merged: elements with the same chain of tags and classes are one node. A
 node matters if its pages differ there, in presentation (how many blocks it holds) and in content (what they say): both
 are measured as entropies over the host's pages. Menus, banners and notices look and read the same on page after page,
-so their nodes score low, and their branches are removed from each page. What HTML itself says about an element counts
-first: <nav>, <footer> or class="ad" score 0, and what is in <article> or <main> scores 1.
+so their nodes score low, and their branches are removed from each page.
+
+What HTML itself says about an element comes first: <nav>, <footer> or class="ad" are left out, as their texts often
+differ from page to page like an article's. A class name only counts where it can't mean the layout of the whole page: not
+on an <article> or <main> or for those inside, nor on what holds most of a page without them. Of an <article> or <main> no
+branch is removed, only single texts that nearly every page of the host repeats.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -39,6 +44,8 @@ SPACE = re.compile(r"\s+")
 THRESHOLD = 0.3
 # With fewer different pages a host's tree says little, and only what HTML declares counts.
 LEAST_PAGES = 4
+# A text on this part of a host's pages belongs to the site, wherever it is.
+EVERYWHERE = 0.9
 
 
 class PageBlocks(HTMLParser):
@@ -46,8 +53,11 @@ class PageBlocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, float | None]] = []
+        # Tag, path, declared importance, and the numbers of the elements around that only their names mark.
+        self.open: list[tuple[str, str, float | None, tuple[int, ...]]] = []
         self.blocks: list[tuple[str, float | None, str]] = []
+        self.marks: list[tuple[int, ...]] = []
+        self.marked = 0
         self.text: list[str] = []
         self.silent: list[str] = []
 
@@ -55,18 +65,24 @@ class PageBlocks(HTMLParser):
         text = SPACE.sub(" ", "".join(self.text)).strip()
         self.text.clear()
         if text:
-            path, declared = (self.open[-1][1], self.open[-1][2]) if self.open else ("", None)
+            _, path, declared, marks = self.open[-1] if self.open else ("", "", None, ())
             self.blocks.append((path, declared, text))
+            self.marks.append(marks)
 
-    def declared(self, tag: str, attrs: dict[str, str | None]) -> float | None:
-        """What the element says about itself, or else what its parent does. Marks inside an article count."""
-        above = self.open[-1][2] if self.open else None
+    def declared(self, tag: str, attrs: dict[str, str | None]) -> tuple[float | None, tuple[int, ...]]:
+        """What the element says about itself, or else what its parent does, and the marked elements it is in."""
+        above, marks = self.open[-1][2:] if self.open else (None, ())
         names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
         hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or "display:none" in (attrs.get("style") or "").replace(" ", "")
-        marked = names.strip() and tag not in ("html", "body", "main") and any(x.lower() in MARKS for x in NAME_PARTS.findall(names))
-        if above == 0 or hidden or marked or tag in BY_THE_WAY or attrs.get("role") in ROLES or (tag == "header" and above != 1):
-            return 0.0
-        return 1.0 if tag in ("article", "main") else above
+        if above == 0 or hidden or tag in BY_THE_WAY or attrs.get("role") in ROLES or (tag == "header" and above != 1):
+            return 0.0, marks
+        # An article within an article is a comment or a teaser, and its names and those around it count.
+        if tag == "main" or (tag == "article" and all(x[0] != "article" for x in self.open)):
+            return 1.0, ()
+        if names.strip() and tag not in ("html", "body") and any(x.lower() in MARKS for x in NAME_PARTS.findall(names)):
+            self.marked += 1
+            marks = (*marks, self.marked)
+        return above, marks
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in SILENT:
@@ -82,7 +98,7 @@ class PageBlocks(HTMLParser):
                 own = dict(attrs)
                 label = ".".join([tag, *sorted((own.get("class") or "").split())])
                 path = f"{self.open[-1][1]}>{label}" if self.open else label
-                self.open.append((tag, path, self.declared(tag, own)))
+                self.open.append((tag, path, *self.declared(tag, own)))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in self.silent:
@@ -105,15 +121,21 @@ def page_blocks(html: str | None) -> list[tuple[str, float | None, str]]:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    if any(declared == 1 for _, declared, _ in parser.blocks):
-        return [(path, declared or 0.0, text) for path, declared, text in parser.blocks]
-    return parser.blocks
+    blocks = list(zip(parser.blocks, parser.marks))
+    if any(declared == 1 and not marks for (_, declared, _), marks in blocks):
+        return [(path, 0.0 if marks else declared or 0.0, text) for (path, declared, text), marks in blocks]
+    held = Counter()
+    for (_, declared, text), marks in blocks:
+        if declared != 0:
+            held.update(dict.fromkeys((0, *marks), len(text)))
+    return [(path, 0.0 if any(2 * held[m] <= held[0] for m in marks) else declared, text) for (path, declared, text), marks in blocks]
 
 
 def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of (id, url, html) to id, url and the blocks that are not declared unimportant."""
     kind = pa.list_(pa.struct([("path", pa.string()), ("declared", pa.float64()), ("text", pa.string())]))
     for batch in batches:
-        found = [[{"path": p, "declared": d, "text": t} for p, d, t in page_blocks(h.as_py())] for h in batch.column("html")]
+        found = [[{"path": p, "declared": d, "text": t} for p, d, t in page_blocks(h.as_py()) if d != 0] for h in batch.column("html")]
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(found, kind)], names=["id", "url", "blocks"])
 
 
@@ -141,6 +163,19 @@ def style_tree(pages: DataFrame) -> DataFrame:
     return both.select("site", "path", ((1 - by_content) * looks + by_content * said).alias("importance"))
 
 
+def site_texts(pages: DataFrame) -> DataFrame:
+    """(site, everywhere): hashes of the texts that nearly all pages of a site have, from rows of (site, blocks).
+
+    Pages with the same blocks count once.
+    """
+    hashes = F.array_distinct(F.transform("blocks.text", lambda t: F.xxhash64(t)))
+    pages = pages.where(F.size("blocks") > 0).select("site", hashes.alias("texts"), F.xxhash64("blocks.text").alias("page"))
+    sites = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("m")).where(F.col("m") >= LEAST_PAGES)
+    texts = pages.select("site", "page", F.explode("texts").alias("text")).distinct().groupBy("site", "text").agg(F.count("*").alias("k"))
+    texts = texts.where(F.col("k") >= LEAST_PAGES * EVERYWHERE).join(broadcast_if_small(sites), "site")
+    return texts.where(F.col("k") >= F.col("m") * EVERYWHERE).groupBy("site").agg(F.collect_set("text").alias("everywhere"))
+
+
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """(key, url, text): the text of each page that is left without its unimportant branches.
 
@@ -153,13 +188,17 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
     parsed = rows.mapInArrow(parse, f"id {types['id']}, url {types['url']}, blocks array<struct<path: string, declared: double, text: string>>")
     site = F.coalesce(F.lower(F.regexp_extract("url", r"^[^:/?#]+://([^/?#]*)", 1)), F.lit(""))
     parsed = cut_lineage(parsed.withColumn("site", site), "page-blocks")
-    low = style_tree(parsed).where(F.col("importance") < THRESHOLD).groupBy("site").agg(F.collect_set("path").alias("low"))
-    low = broadcast_if_small(cut_lineage(low, "low-branches").withColumnRenamed("site", "_site"), 10_000)
+    # What is in an article is no part of the tree, as no branch of it is removed.
+    undeclared = parsed.select("site", F.filter("blocks", lambda b: b["declared"].isNull()).alias("blocks")).where(F.size("blocks") > 0)
+    low = style_tree(undeclared).where(F.col("importance") < THRESHOLD).groupBy("site").agg(F.collect_set("path").alias("low"))
+    low = cut_lineage(low.join(site_texts(parsed), "site", "full"), "low-branches")
+    low = broadcast_if_small(low.withColumnRenamed("site", "_site"), 10_000)
 
     def stays(block):
         removed = F.exists(F.coalesce("low", F.array().cast("array<string>")),
                            lambda p: (block["path"] == p) | block["path"].startswith(F.concat(p, F.lit(">"))))
-        return F.coalesce(block["declared"] == 1, ~removed)
+        repeated = F.array_contains(F.coalesce("everywhere", F.array().cast("array<bigint>")), F.xxhash64(block["text"]))
+        return ~repeated & (block["declared"].isNotNull() | ~removed)
 
     kept = parsed.join(low, F.col("site") == F.col("_site"), "left").withColumn("blocks", F.filter("blocks", stays))
     return kept.select(F.col("id").alias(key), F.col("url").alias(url), F.array_join("blocks.text", "\n").alias("text"))

@@ -183,6 +183,18 @@ def test_site_tree_removes_what_all_pages_repeat(spark):
     assert text[99] == "" and text[5].split("\n") == ["Story 5", "more 5"] and not any("Welcome" in t for t in text.values())
 
 
+def test_names_of_wrappers_remove_no_article(spark):
+    def kept(html: str) -> list[str]:
+        return [t for _, declared, t in html_text.page_blocks(html) if declared != 0]
+
+    assert kept('<div class="layout has-sidebar"><article>Story</article><div class=sidebar>Links</div></div>') == ["Story"]
+    assert kept('<article class="post category-social">Story<div class=comments><article>Hm</article></div></article>') == ["Story"]
+    assert kept('<div class="has-sidebar"><p>A long story</p><div class=sidebar>Links</div></div>') == ["A long story"]
+    pages = [(i, f"http://a.example/{i}", f"<article><p>Story {i}</p><p>Write to us</p></article>") for i in range(8)]
+    found = html_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"Story {i}" for i in range(8)}
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(i, f"http://a.example/{i}", h) for i, h in enumerate([None, "", "short", "short", "é" * 200, "é" * 200, "\r\n\r\n" * 60, "é" * 200])]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
