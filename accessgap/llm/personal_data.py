@@ -9,6 +9,7 @@ score of its different instances, an instance the best of its patterns. What sco
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,6 +30,12 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Possessive, so that a long string is read once.
 CANDIDATE = re.compile(r"(?<!\S)[\"'(<\[]*+([^\s\"'()<>\[\],;]++)(?=[\"')>\].:!?]*+(?:[\s,;]|\Z))")
 TELLING = re.compile("[0-9@]")
+# Groups with digits, joined by single blanks, hyphens or brackets, are one string; capitals may stand between them.
+GROUP = r"(?=[A-Za-z]*+[0-9])[A-Za-z0-9]++(?![.,:/@_]?[^\W_]|[@_])"
+GROUPS = re.compile(rf"(?<![^\s\"'(<\[])(?:\({GROUP}\)|{GROUP})(?:(?:[ -]|(?<=\))|(?=\())(?:\({GROUP}\)|{GROUP}|[A-Z]{{2,4}}+(?=[ -][A-Z]*+[0-9])))++")
+GROUPS_END = re.compile(r"[\"')>\].:!?]*+(?:[\s,;]|\Z)")
+# Longer rows of groups are lists or tables: an account number has up to 34 characters in groups of four.
+LONGEST_GROUPS = 42
 ROUNDS = 3
 LEAST_SEEDS = 5
 CONFIDENCE = 0.7
@@ -80,6 +87,18 @@ def surroundings(text: str, start: int, end: int) -> list[str]:
     return found
 
 
+def grouped(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int, None]]:
+    """Places of strings written in several groups, apart from the `known` spans."""
+    starts, found = [s for s, _, _ in known], []
+    for m in GROUPS.finditer(text):
+        start, end = m.span()
+        if 5 <= end - start <= LONGEST_GROUPS and not {" ", "("}.isdisjoint(m[0]) and GROUPS_END.match(text, end):
+            i = bisect_left(starts, end)
+            if all(e <= start for _, e, _ in known[max(0, i - 4):i]):
+                found.append((start, end, None))
+    return found
+
+
 def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of (id, text) to id, the base spans and the instances (seeds and candidates) with their patterns."""
     span = [("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]
@@ -89,16 +108,17 @@ def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for item in batch.column("text"):
             text = item.as_py() or ""
             known = base_spans(text)
-            places: list = list(known)
+            places: list = known + grouped(text, known)
+            taken = sorted(places, key=lambda s: s[0])
             covered = 0
             for m in CANDIDATE.finditer(text):
                 value = m[1].rstrip(".:!?")
                 if not TELLING.search(value):
                     continue
                 start, end = m.start(1), m.start(1) + len(value)
-                while covered < len(known) and known[covered][1] <= start:
+                while covered < len(taken) and taken[covered][1] <= start:
                     covered += 1
-                if end - start >= 5 and not any(s < end and start < e for s, e, _ in known[covered:covered + 4]):
+                if end - start >= 5 and not any(s < end and start < e for s, e, _ in taken[covered:covered + 4]):
                     places.append((start, end, None))
             spans.append([{"start": s, "end": e, "kind": k} for s, e, k in known])
             instances.append([{"start": s, "end": e, "kind": k, "value": text[s:e], "patterns": surroundings(text, s, e)} for s, e, k in places])

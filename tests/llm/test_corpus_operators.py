@@ -223,6 +223,18 @@ def test_contexts_reveal_new_identifiers(spark):
     assert spans[50] == [(16, 25, "email")] and spans[51] == spans[52] == [] and spans[3] == [(16, 31, "email")]
 
 
+def test_identifiers_in_groups_are_found_whole(spark):
+    # Made-up numbers.
+    def groups(text: str) -> list[str]:
+        return [text[s:e] for s, e, _ in personal_data.grouped(text, personal_data.base_spans(text))]
+
+    assert groups("to GB00 ABCD 0000 1111 2222 33, or (020) 7946 0000.") == ["GB00 ABCD 0000 1111 2222 33", "(020) 7946 0000"]
+    assert groups("12 3.5 or 7 a1@b.example, +1 555 010 9999 and " + "12 " * 50_000 + "(1)" * 50_000 + "x") == []
+    rows = [(i, f"my phone number +44 20 7946 0{i} is new") for i in range(100, 130)] + [(1, "my phone number 020 7946 0958 is new")]
+    found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 1").first()
+    assert [tuple(s) for s in found["spans"]] == [(16, 29, "phone")]
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
