@@ -1,7 +1,7 @@
 """Sharding a corpus in random order by a two-pass shuffle.
 
-The first pass scatters the rows by seeded hashes of their key: over the shards, and within a shard over buckets
-that fit in memory. The second pass puts each bucket into random order with a Fisher-Yates shuffle; the buckets
+The first pass scatters the rows by seeded hashes: over the shards by their key, and within a shard over buckets that
+fit in memory by key and row number, so that the rows of a frequent key spread over many buckets. The second pass puts each bucket into random order with a Fisher-Yates shuffle; the buckets
 of a shard, one after the other, are its rows in order. A row's shard depends on its key and the number of
 shards alone: it is the shard whose hash with the key is largest, so one more shard takes rows only into itself.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from accessgap.llm.common import read
+from accessgap.session import cut_lineage
 
 
 def shard_of(key: Column, shards: int, seed: int = 0) -> Column:
@@ -20,6 +21,18 @@ def shard_of(key: Column, shards: int, seed: int = 0) -> Column:
     return F.array_max(F.array(*scores))["shard"]
 
 
+def scatter(docs: DataFrame, key: str, text: str, shards: int, seed: int, bucket_bytes: int) -> DataFrame:
+    """(shard, bucket, row) of every row; each shard has as many buckets as its text needs."""
+    # Stored, as a row number may differ when it is computed again.
+    rows = cut_lineage(docs.select(
+        shard_of(F.col(key), shards, seed).alias("shard"), F.monotonically_increasing_id().alias("nth"),
+        (F.coalesce(F.octet_length(text), F.lit(0)) + 64).alias("size"),
+        F.struct(F.col(key).alias("_key"), F.struct(*docs.columns).alias("_row")).alias("row")), "numbered-rows")
+    buckets = rows.groupBy("shard").agg((F.floor(F.sum("size") / bucket_bytes) + 1).alias("buckets"))
+    return rows.join(F.broadcast(buckets), "shard").select(
+        "shard", F.pmod(F.xxhash64("row._key", "nth", F.lit(seed), F.lit("bucket")), "buckets").alias("bucket"), "row")
+
+
 def shuffle_into_shards(docs: DataFrame, key: str = "doc_id", text: str = "text", shards: int = 16, seed: int = 0,
                         bucket_bytes: int = 8_000_000) -> DataFrame:
     """The rows of `docs` with shard and slot, the row's place in its shard (gapless from 0).
@@ -28,14 +41,10 @@ def shuffle_into_shards(docs: DataFrame, key: str = "doc_id", text: str = "text"
     placed like others; an empty table gives an empty result. Columns of `docs` named shard or slot are replaced.
     """
     docs = docs.drop("shard", "slot")
-    total = docs.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 64)).first()[0] or 0
-    buckets = int(total // (bucket_bytes * shards)) + 1
-    place = [shard_of(F.col(key), shards, seed).alias("shard"),
-             F.pmod(F.xxhash64(key, F.lit(seed), F.lit("bucket")), F.lit(buckets)).cast("int").alias("bucket")]
+    rows = scatter(docs, key, text, shards, seed, bucket_bytes)
     earlier = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    first = docs.select(*place).groupBy("shard", "bucket").agg(F.count("*").alias("n")).select(
+    first = rows.groupBy("shard", "bucket").agg(F.count("*").alias("n")).select(
         "shard", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
-    rows = docs.select(*place, F.struct(F.col(key).alias("_key"), F.struct(*docs.columns).alias("_row")).alias("row"))
     scattered = rows.groupBy("shard", "bucket").agg(F.collect_list("row").alias("rows"))
     shuffled = scattered.join(first, ["shard", "bucket"]).select(
         "shard", "first", F.posexplode(F.shuffle(F.sort_array("rows"), F.lit(seed))).alias("pos", "row"))

@@ -109,6 +109,14 @@ def test_shards_are_gapless_and_grow_into_themselves(docs):
     assert len(rows) == len(texts()) and all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_rows_of_a_frequent_key_spread_over_buckets(spark):
+    same = spark.range(2000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("x" * 36).alias("text"))
+    buckets = sharding.scatter(same, "doc_id", "text", 4, 0, 10_000).groupBy("shard", "bucket").count().collect()
+    assert len({r["shard"] for r in buckets}) == 1 and max(r["count"] for r in buckets) < 200
+    placed = sharding.shuffle_into_shards(same, shards=4, bucket_bytes=10_000)
+    assert sorted(r["slot"] for r in placed.collect()) == list(range(2000))
+
+
 def test_fingerprints_of_texts_and_edits(docs):
     rows = {r["doc_id"]: r for r in fingerprints.edited_fingerprints(docs).collect()}
     own = [t or "" for t in texts()]
