@@ -4,19 +4,16 @@ Both tokenizers cut the same bytes. The ends of their tokens, counted in bytes f
 dictionaries from end to index; the ends that both know cut the two id lists into groups, and within a group every
 token of one is linked with every token of the other. How many documents link two ids tells true partners from chance.
 
-A text is aligned word by word, which no token of either tokenizer crosses, so frequent words are aligned once. Texts
-are gathered in blocks with a table of their words' links. Only each block's different links are counted and looked up
-across the corpus; the links of single texts are never listed or moved.
+Texts are gathered in blocks, each with a table of its different links. Only these tables are counted and looked up
+across the corpus; a text keeps places in its block's table, and its own links are never listed row by row.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,88 +24,89 @@ from pyspark.sql import functions as F
 from accessgap.llm.common import read, small_batches
 from accessgap.session import cut_lineage
 
-KNOWN_WORDS = 100_000
-BLOCK_WORDS = 300_000
-# A word with the white space before it. Words start at a blank or line end that follows another kind of character.
-WORD = re.compile(r"[ \n]\s*\S*(?:(?![ \n])\s+\S*)*")
+BLOCK_LINKS = 300_000
+LARGE_GROUP = 10_000
 BLANK = "▁"
+# Where byte-level tokenizers cut a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_RUN = re.compile(r"\S{1000}|\s{1000}")
 
 
-def token_groups(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int, int, int]]:
-    """(from_a, to_a, from_b, to_b) for each group of tokens between two ends that both lists have."""
-    index_a = {end: i for i, end in enumerate(ends_a, 1)}
-    index_b = {end: i for i, end in enumerate(ends_b, 1)}
-    cuts = [(0, 0), *((index_a[end], index_b[end]) for end in sorted(index_a.keys() & index_b.keys()))]
-    return [(a, to_a, b, to_b) for (a, b), (to_a, to_b) in zip(cuts, cuts[1:])]
-
-
-class AlignedWord:
-    """Counts of a word's tokens, groups and links, its groups as text, and its links with their numbers."""
-
-    __slots__ = ("counts", "groups", "links", "times")
-
-    def __init__(self, ids_a: list[int], ids_b: list[int], ends_a: list[int], ends_b: list[int]):
-        groups, self.links, self.times, total = [], [], [], 0
-        for a, to_a, b, to_b in token_groups(ends_a, ends_b):
-            one, other = ids_a[a:to_a], ids_b[b:to_b]
-            groups.append(f"{','.join(map(str, one))}|{','.join(map(str, other))}")
-            total += len(one) * len(other)
-            if len(one) * len(other) == 1:
-                self.links.append(one[0] << 32 | other[0])
-                self.times.append(1)
-                continue
-            seen = Counter(other).items()
-            for x, n in Counter(one).items():
-                for y, m in seen:
-                    self.links.append(x << 32 | y)
-                    self.times.append(n * m)
-        self.groups = ";".join(groups)
-        self.counts = (len(ids_a), len(ids_b), len(groups), total)
-
-
-class Aligner(dict):
-    """Aligned words of a byte-level tokenizer (A) and a sentence-piece one with byte fallback (B), remembered up to a number.
-
-    A word is None where the joined bytes of the tokens differ from it.
-    """
+class Aligner:
+    """A byte-level tokenizer (A) and a sentence-piece one with byte fallback (B), and how their tokens meet in texts."""
 
     def __init__(self, path_a: str, path_b: str):
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        super().__init__()
-        self.a = Tokenizer.from_file(path_a)
-        self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_file=path_b)
+        self.slow_a = Tokenizer.from_file(path_a)
+        self.slow_a.encode_special_tokens = True
         letters = byte_letters()
-        self.bytes_a = {i: bytes(map(letters.get, t)) if all(c in letters for c in t) else t.encode()
-                        for t, i in self.a.get_vocab().items()}
+        special = {t.content for t in self.slow_a.get_added_tokens_decoder().values()}
+        ranks = {bytes(map(letters.get, t)): i for t, i in self.slow_a.get_vocab().items() if t not in special}
+        # The ids of a byte-level vocabulary are in the order of its merges, which is all that the faster library needs.
+        self.a = Encoding("a", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.bytes_a = {i: t for t, i in ranks.items()}
+        self.b = SentencePieceProcessor(model_file=path_b)
         pieces = map(self.b.id_to_piece, range(self.b.get_piece_size()))
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(BLANK, " ").encode() for i, p in enumerate(pieces)]
-        self.blank = self.b.piece_to_id(BLANK)
-        # Whether pieces keep within words, so that words can be cut one by one.
-        self.by_word = not any(re.search(rb"[^ ] |[^\n]\n", p) for p in self.bytes_b)
-
-    def ids_b(self, word: str) -> list[int]:
-        """Ids of a word that starts with white space. The tokenizer puts a blank before whatever it gets."""
-        if word == " ":
-            return [self.blank]
-        return self.b.encode(word[1:]) if word[0] == " " else self.b.encode(word)[1:]
-
-    def align(self, word: str) -> AlignedWord | None:
-        ids_a, ids_b = self.a.encode(word, add_special_tokens=False).ids, self.ids_b(word)
-        parts_a, parts_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
-        if not b"".join(parts_a) == b"".join(parts_b) == word.encode():
-            return None
-        return AlignedWord(ids_a, ids_b, list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b))))
-
-    def __missing__(self, word: str) -> AlignedWord | None:
-        found = self.align(word)
-        if len(word) <= 100:
-            if len(self) >= KNOWN_WORDS:
-                self.clear()
-            self[word] = found
-        return found
+        self.size_a = np.array([len(self.bytes_a.get(i, b"")) for i in range(max(self.bytes_a) + 1)])
+        self.size_b = np.array([len(t) for t in self.bytes_b])
+        # Each id as text with what comes before it: within its side of a group, or as the first of that side.
+        self.written = [f"{c}{i}" for i in range(len(self.size_a)) for c in ",;"] + [f"{c}{i}" for i in range(len(self.size_b)) for c in ",|"]
+
+    def ids(self, text: str) -> tuple[list[int], list[int]]:
+        """The ids of both tokenizers for the text with a blank before it. No ids if their bytes are others than the text's."""
+        if not text:
+            return [], []
+        spaced = " " + text
+        # The faster library takes the square of a very long word's length.
+        a = self.slow_a.encode(spaced, add_special_tokens=False).ids if LONG_RUN.search(text) else self.a.encode_ordinary(spaced)
+        b = self.b.encode(text)  # puts the blank itself
+        same = b"".join(map(self.bytes_a.__getitem__, a)) == b"".join(map(self.bytes_b.__getitem__, b)) == spaced.encode()
+        return (a, b) if same else ([], [])
+
+    def align(self, text: str | None) -> tuple[tuple[int, int, int, int], str, np.ndarray, np.ndarray]:
+        """Numbers of tokens, groups and links, the groups as text, the different links, and how often each occurs."""
+        ids_a, ids_b = (np.array(ids, np.int64) for ids in self.ids(text or ""))
+        ends_a, ends_b = common_ends(np.cumsum(self.size_a[ids_a]), np.cumsum(self.size_b[ids_b]))
+        n_a, n_b = np.diff(ends_a), np.diff(ends_b)
+        links, times = group_links(ids_a, ids_b, ends_a, ends_b)
+
+        first_a, first_b = np.zeros(len(ids_a), np.int64), np.zeros(len(ids_b), np.int64)
+        first_a[ends_a[:-1]] = first_b[ends_b[:-1]] = 1
+        order = np.empty(len(ids_a) + len(ids_b), np.int64)
+        order[np.arange(len(ids_a)) + ends_b[:-1].repeat(n_a)] = ids_a * 2 + first_a
+        order[np.arange(len(ids_b)) + ends_a[1:].repeat(n_b)] = (len(self.size_a) + ids_b) * 2 + first_b
+        groups = "".join(map(self.written.__getitem__, order.tolist()))[1:]
+        return (len(ids_a), len(ids_b), len(n_a), int((n_a * n_b).sum())), groups, links, times
+
+
+def common_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of each list lie before the start and before each end that both lists have."""
+    index_a = dict(zip(ends_a.tolist(), range(1, len(ends_a) + 1)))
+    index_b = dict(zip(ends_b.tolist(), range(1, len(ends_b) + 1)))
+    common = sorted(index_a.keys() & index_b.keys())
+    return tuple(np.array([0, *map(index.__getitem__, common)]) for index in (index_a, index_b))
+
+
+def group_links(ids_a: np.ndarray, ids_b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different links, id of A times 2^32 plus id of B, and how often each occurs."""
+    n_a, n_b = np.diff(ends_a), np.diff(ends_b)
+    if (n_a * n_b > LARGE_GROUP).any():  # no token repeats its links then
+        parts = []
+        for a, to_a, b, to_b in zip(ends_a, ends_a[1:], ends_b, ends_b[1:]):
+            (x, n), (y, m) = np.unique(ids_a[a:to_a], return_counts=True), np.unique(ids_b[b:to_b], return_counts=True)
+            parts.append(((x[:, None] << 32 | y).ravel(), np.outer(n, m).ravel()))
+        links, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+        times = np.zeros(len(links), np.int64)
+        np.add.at(times, place, np.concatenate([p[1] for p in parts]))
+        return links, times
+    partners = n_b.repeat(n_a)  # of each token of A
+    before = np.cumsum(partners) - partners
+    of_b = np.arange(partners.sum()) + (ends_b[:-1].repeat(n_a) - before).repeat(partners)
+    return np.unique(ids_a.repeat(partners) << 32 | ids_b[of_b], return_counts=True)
 
 
 def byte_letters() -> dict[str, int]:
@@ -122,56 +120,14 @@ def aligner(path_a: str, path_b: str) -> Aligner:
     return Aligner(path_a, path_b)
 
 
-class Block(dict):
-    """Words of a block of texts, numbered as they come, and what its texts hold."""
-
-    def __init__(self, known: Aligner):
-        super().__init__()
-        self.known, self.words, self.links, self.seen = known, [], [], []
-        self.size = 0
-
-    def __missing__(self, word: str) -> int:
-        found = self.known[word]
-        if found is None:
-            raise ValueError("the tokens have other bytes than the word")
-        self.words.append(found)
-        self.links.append(np.array(found.links, np.int64))
-        self[word] = number = len(self.words) - 1
-        return number
-
-    def text(self, text: str | None) -> tuple:
-        """The text's counts, groups, different words and how often it has each."""
-        spaced = " " + (text or "")
-        try:
-            numbers = [self[word] for word in (WORD.findall(spaced) if self.known.by_word else [spaced])] if text else []
-        except ValueError:
-            numbers = []
-        if not numbers:
-            return (0, 0, 0, 0), "", np.empty(0, np.int32), np.empty(0, np.int32)
-        words, times = np.unique(np.array(numbers, np.int32), return_counts=True)
-        self.size += len(words)
-        self.seen.append(np.unique(np.concatenate([self.links[i] for i in words])))
-        counts = np.array([self.words[i].counts for i in words]) * times[:, None]
-        return tuple(counts.sum(axis=0).tolist()), ";".join([self.words[i].groups for i in numbers]), words, times.astype(np.int32)
-
-    def table(self) -> dict:
-        """The block's different links, how many texts hold each, and the links of each word."""
-        links, texts = np.unique(np.concatenate([np.empty(0, np.int64), *self.seen]), return_counts=True)
-        of_words = np.concatenate([np.empty(0, np.int64), *self.links])
-        # Words of texts that were given up have links that no text holds; their places are never asked for.
-        return {"links": links, "texts": texts, "ends": np.cumsum([len(x) for x in self.links]),
-                "places": np.minimum(np.searchsorted(links, of_words), max(len(links) - 1, 0)),
-                "times": np.array([t for w in self.words for t in w.times], np.int64)}
-
-
-TABLE = pa.struct([(name, pa.list_(pa.int64())) for name in ("links", "texts", "ends", "places", "times")])
+TABLE = pa.struct([("links", pa.list_(pa.int64())), ("texts", pa.list_(pa.int64()))])
 
 
 def aligned_texts(docs: DataFrame, path_a: str, path_b: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every text's groups of tokens that cover the same bytes.
 
     Gives the key, n_a, n_b, n_groups and n_links, the groups as text (`a1,a2|b1;a3|b2,b3`: ids of A, then of B), and
-    the columns `block`, `words`, `times` and `table` that `with_link_counts` needs. The text is cut with a blank
+    the columns `block`, `places`, `times` and `table` that `with_link_counts` needs. The text is cut with a blank
     before it. Null and empty texts, and those that a tokenizer doesn't give back byte by byte, have no groups.
     Each executor needs both tokenizer files.
     """
@@ -179,35 +135,37 @@ def aligned_texts(docs: DataFrame, path_a: str, path_b: str, key: str = "doc_id"
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, task, blocks = aligner(path_a, path_b), TaskContext.get().partitionId(), 0
-        block, keys, rows = Block(known), [], []
+        keys, rows, size = [], [], 0
 
         def written() -> pa.RecordBatch:
-            counts, groups, words, times = zip(*rows)
-            table = [None] * (len(rows) - 1) + [block.table()]  # the last row of a block carries its table
+            """The block's texts, whose links are places in its table. The last row carries the table."""
+            counts, groups, links, times = zip(*rows)
+            table, places, texts = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
+            ends = pa.array(np.cumsum([0, *map(len, links)]), pa.int32())
             return pa.RecordBatch.from_arrays(
-                [pa.concat_arrays(keys), *[pa.array(c, pa.int64()) for c in zip(*counts)], pa.array(groups, pa.large_string()).cast(pa.string()),
-                 pa.array([task << 32 | blocks] * len(rows), pa.int64()), pa.array(words, pa.list_(pa.int32())),
-                 pa.array(times, pa.list_(pa.int32())), pa.array(table, TABLE)],
-                names=["id", "n_a", "n_b", "n_groups", "n_links", "groups", "block", "words", "times", "table"])
+                [pa.concat_arrays(keys), *[pa.array(c, pa.int64()) for c in zip(*counts)], pa.array(groups, pa.string()),
+                 pa.array([task << 32 | blocks] * len(rows), pa.int64()), pa.ListArray.from_arrays(ends, pa.array(places.astype(np.int32))),
+                 pa.ListArray.from_arrays(ends, pa.array(np.concatenate(times))),
+                 pa.array([None] * (len(rows) - 1) + [{"links": table, "texts": texts}], TABLE)],
+                names=["id", "n_a", "n_b", "n_groups", "n_links", "groups", "block", "places", "times", "table"])
 
         for batch in batches:
             start = 0
             for i, value in enumerate(batch.column("text")):
-                rows.append(block.text(value.as_py()))
-                if block.size >= BLOCK_WORDS:
+                rows.append(known.align(value.as_py()))
+                size += len(rows[-1][2])
+                if size >= BLOCK_LINKS:
                     keys.append(batch.column("id").slice(start, i + 1 - start))
                     yield written()
-                    start, blocks = i + 1, blocks + 1
-                    block, keys, rows = Block(known), [], []
+                    keys, rows, size, start, blocks = [], [], 0, i + 1, blocks + 1
             keys.append(batch.column("id").slice(start))
         if rows:
             yield written()
 
     small_batches(docs.sparkSession)
-    long_lists = ", ".join(f"{field.name}: array<long>" for field in TABLE)
     return docs.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInArrow(
         align, f"""id {id_type}, n_a long, n_b long, n_groups long, n_links long, groups string, block long,
-        words array<int>, times array<int>, table struct<{long_lists}>""").withColumnRenamed("id", key)
+        places array<int>, times array<long>, table struct<links: array<long>, texts: array<long>>""").withColumnRenamed("id", key)
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -230,30 +188,24 @@ def with_link_counts(aligned: DataFrame, key: str = "doc_id") -> DataFrame:
     """
     aligned = cut_lineage(aligned, "aligned-texts")
     tables = aligned.where("table is not null").select("block", "table")
-    asked = tables.select("block", F.explode("table.links").alias("link")).join(link_counts(aligned), "link")
-    counts = asked.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("link", "n_docs", "best"))).alias("found"))
-    tables = tables.join(counts, "block").select(F.col("block").alias("of"), "table.ends", "table.places", F.col("table.times").alias("link_times"),
-                                                 "found.n_docs", "found.best")
+    asked = tables.select(F.col("block").alias("of"), F.explode("table.links").alias("link")).join(link_counts(aligned), "link")
+    found = asked.groupBy("of").agg(F.sort_array(F.collect_list(F.struct("link", "n_docs", "best"))).alias("found")).select(
+        "of", "found.n_docs", "found.best")
 
     def summed(rows: pa.Table, table: pa.Table) -> pa.Table:
-        words, times = (rows.column(c).combine_chunks() for c in ("words", "times"))
-        last = np.cumsum(np.concatenate(([0], words.value_lengths().to_numpy(zero_copy_only=False))))
-        words, times = words.flatten().to_numpy(), times.flatten().to_numpy().astype(np.int64)
-        sums = []
-        for name in ("best", "n_docs"):
-            if not table.num_rows:  # no text of the block has tokens
-                sums.append(pa.array(np.zeros(rows.num_rows, np.int64)))
-                continue
-            ends, places, link_times, values = (table.column(c)[0].values.to_numpy(zero_copy_only=False).astype(np.int64)
-                                                for c in ("ends", "places", "link_times", name))
-            of_words = np.diff(running(values[places] * link_times)[np.concatenate(([0], ends))])
-            sums.append(pa.array(np.diff(running(of_words[words] * times)[last])))
-        kept = rows.drop_columns(["words", "times", "block"])
-        return kept.append_column("n_best", sums[0]).append_column("count_sum", sums[1])
+        places, times = (rows.column(c).combine_chunks() for c in ("places", "times"))
+        last = running(places.value_lengths().to_numpy(zero_copy_only=False))
+        places, times = places.flatten().to_numpy(), times.flatten().to_numpy()
+        kept = rows.drop_columns(["places", "times", "block"])
+        for column, name in (("n_best", "best"), ("count_sum", "n_docs")):
+            # The table is empty if no text of the block has tokens.
+            values = table.column(name)[0].values.to_numpy(zero_copy_only=False).astype(np.int64) if table.num_rows else times
+            kept = kept.append_column(column, pa.array(np.diff(running(values[places] * times)[last])))
+        return kept
 
     texts = aligned.drop("table")
-    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema if f.name not in ("words", "times", "block")]
-    return texts.groupBy("block").cogroup(tables.groupBy("of")).applyInArrow(summed, ", ".join([*kept, "n_best long", "count_sum long"]))
+    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema if f.name not in ("places", "times", "block")]
+    return texts.groupBy("block").cogroup(found.groupBy("of")).applyInArrow(summed, ", ".join([*kept, "n_best long", "count_sum long"]))
 
 
 def running(values: np.ndarray) -> np.ndarray:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import random
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from accessgap.llm import token_alignment
 
@@ -25,13 +24,13 @@ def texts() -> list[str | None]:
     chance = random.Random(7)
     odd = ["".join(chance.choices(["a", "the", "Zürich", " ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", " ", "!", "1234", "漢字", "🙂", "'s", "é"], k=chance.randrange(1, 30)))
            for _ in range(300)]
-    plain = ["unbelievable things happened, again and again.\nThe end", "the end", "The end  ", "a▁b", "<|endoftext|> <s> x", " ", "\n", "x" * 5000, "漢字" * 3000]
+    plain = ["unbelievable things happened, again and again.\nThe end", "the end", "The end  ", "a▁b", "<|endoftext|> <s> x", " ", "\n", "x" * 900, "漢字" * 3000, "a" + "\n" * 2000 + "b"]
     return [None, "", *plain, *odd, *plain]
 
 
 def whole(known, text: str | None) -> tuple[list, list, list]:
     """Ids of both tokenizers and the groups of the whole text, with ends compared one by one."""
-    ids_a = known.a.encode(" " + (text or ""), add_special_tokens=False).ids
+    ids_a = known.slow_a.encode(" " + (text or ""), add_special_tokens=False).ids
     ids_b = known.b.encode(text or "")
     parts_a, parts_b = [known.bytes_a[i] for i in ids_a], [known.bytes_b[i] for i in ids_b]
     if not text or not b"".join(parts_a) == b"".join(parts_b) == (" " + text).encode():
@@ -46,7 +45,7 @@ def whole(known, text: str | None) -> tuple[list, list, list]:
 
 
 def test_counts_and_groups_equal_plain_alignment(spark, known, monkeypatch):
-    monkeypatch.setattr(token_alignment, "BLOCK_WORDS", 60)
+    monkeypatch.setattr(token_alignment, "BLOCK_LINKS", 900)
     rows = [((1 << 60) + i, t, -1) for i, t in enumerate(texts())]
     docs = spark.createDataFrame([*rows, (None, "the end", -1)], "doc_id long, text string, block int")
     aligned = token_alignment.aligned_texts(docs, *PATHS)
@@ -72,5 +71,14 @@ def test_counts_and_groups_equal_plain_alignment(spark, known, monkeypatch):
 def test_empty_tables_and_odd_groups(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert token_alignment.with_link_counts(token_alignment.aligned_texts(none, *PATHS)).count() == 0
-    assert token_alignment.token_groups([1, 3, 6], [2, 3, 4, 6]) == [(0, 2, 0, 2), (2, 3, 2, 4)]
-    assert hashlib.sha256(b"").hexdigest() and token_alignment.aligned_texts(none, *PATHS).select(F.sum("n_a")).first()[0] is None
+    assert [x.tolist() for x in token_alignment.common_ends(np.array([1, 3, 6]), np.array([2, 3, 4, 6]))] == [[0, 2, 3], [0, 2, 4]]
+
+
+def test_large_groups_have_the_same_links(monkeypatch):
+    chance = np.random.default_rng(3)
+    ids_a, ids_b = chance.integers(0, 5, 60), chance.integers(0, 4, 50)
+    ends_a, ends_b = np.array([0, 1, 20, 60]), np.array([0, 7, 8, 50])
+    plain = token_alignment.group_links(ids_a, ids_b, ends_a, ends_b)
+    monkeypatch.setattr(token_alignment, "LARGE_GROUP", 12)
+    large = token_alignment.group_links(ids_a, ids_b, ends_a, ends_b)
+    assert [x.tolist() for x in plain] == [x.tolist() for x in large] and plain[1].sum() == 7 + 19 + 40 * 42
