@@ -5,7 +5,8 @@ turns one word into another, it destroys at most one of two bigrams that don't o
 pivots among its three rarest bigrams. Of two near words, the one whose third rarest bigram comes first in the order
 has a pivot among the other's three rarest. Dynamic programming finds the pair of pivots with the shortest lists. The
 index holds a word's rare bigrams by place and word length, and pivots ask only for places that one edit can lead to.
-Words that meet are then verified.
+One edit also leaves the first or the second half of the word as it is, so words only meet if they have a half in
+common. Those that meet are then verified.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accessgap.llm.common import broadcast_if_small, fold_case
@@ -63,6 +64,12 @@ def chosen_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["word", "n", "rare", "pivots"])
 
 
+def halves(word: str, shorter: Column) -> Column:
+    """The first and the last half of a word, told apart, if the shorter of two words has `shorter` letters."""
+    half = F.floor(shorter / 2).cast("int")
+    return F.array(F.concat(F.substr(word, F.lit(1), half), F.lit("-")), F.concat(F.lit("-"), F.substr(word, -half)))
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """(word, n, near, near_n) for all pairs of different words that one edit turns into each other, both ways round.
 
@@ -77,12 +84,14 @@ def near_words(words: DataFrame) -> DataFrame:
     chosen = cut_lineage(ordered.mapInArrow(chosen_grams, f"word string, n long, rare {gram}, pivots {gram}"), "chosen-bigrams")
 
     index = chosen.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.explode("rare").alias("g")).select(
-        "near", "near_n", "g.gram", "g.place", F.length("near").alias("length"))
+        "near", "near_n", "g.gram", "g.place", F.length("near").alias("length"),
+        F.explode(F.array_distinct(F.concat(halves("near", F.length("near")), halves("near", F.length("near") - 1)))).alias("half"))
     shifts = F.array(*[F.struct(F.lit(a).alias("length"), F.lit(b).alias("place")) for a, b in SHIFTS])
     asked = chosen.select("word", "n", F.explode("pivots").alias("g"), shifts.alias("shifts")).select(
         "word", "n", "g", F.explode("shifts").alias("s")).select(
-        "word", "n", "g.gram", (F.col("g.place") + F.col("s.place")).alias("place"), (F.length("word") + F.col("s.length")).alias("length"))
-    met = asked.join(index, ["gram", "place", "length"]).where((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", EDITS) == EDITS))
+        "word", "n", "g.gram", (F.col("g.place") + F.col("s.place")).alias("place"), (F.length("word") + F.col("s.length")).alias("length"),
+        F.explode(halves("word", F.length("word") + F.least(F.col("s.length"), F.lit(0)))).alias("half"))
+    met = asked.join(index, ["gram", "place", "length", "half"]).where((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", EDITS) == EDITS))
     return met.select(F.explode(F.array(F.struct("word", "n", "near", "near_n"), F.struct(
         F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))).alias("p")
     ).select("p.*").distinct()
