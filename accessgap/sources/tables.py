@@ -1,8 +1,8 @@
 """Readers for the raw source tables and the published layers.
 
 Raw tables are Parquet datasets named after the source file they hold:
-`tract_shapes`, `tract_atlas`, `facility_listing`, `retailer_listing` and
-`map_views`, all under one folder. Readers only scan; Catalyst prunes columns and
+`tract_shapes`, `tract_atlas`, `facility_listing`, `retailer_listing`,
+`map_views` and `boundary_files`, all under one folder. Readers only scan; Catalyst prunes columns and
 pushes filters into the scan.
 """
 
@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-RAW_TABLES = ["tract_shapes", "tract_atlas", "facility_listing", "retailer_listing", "map_views"]
+RAW_TABLES = ["tract_shapes", "tract_atlas", "facility_listing", "retailer_listing", "map_views", "boundary_files"]
 
 
 def table_path(data_dir: str, name: str) -> str:

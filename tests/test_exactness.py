@@ -44,8 +44,8 @@ def test_long_chain_is_one_component(spark):
 
 def test_deleted_attribute_record_keeps_its_place():
     field = b"NAME".ljust(11, b"\0") + b"C" + bytes(4) + bytes([3]) + bytes(15)
-    table = bytes(4) + struct.pack("<IHH", 3, 32 + 32 + 1, 4) + bytes(20) + field + b"\r" + b" one*two ten"
-    assert decode_dbf(table) == [{"NAME": "one"}, None, {"NAME": "ten"}]
+    header = bytes(4) + struct.pack("<IHH", 3, 32 + 32 + 1, 4) + bytes(20) + field + b"\r"
+    assert decode_dbf(header, b" one*two ten") == [{"NAME": "one"}, None, {"NAME": "ten"}]
 
 
 def test_strip_takes_every_white_space(spark):
