@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessgap.llm.common import fold_case, read
+from accessgap.llm.common import broadcast_if_small, fold_case, read
+from accessgap.session import cut_lineage
 
 
 def exact_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", salts: int = 8) -> DataFrame:
@@ -37,11 +38,18 @@ def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
 
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """`docs` with one row left of each text: the one with the largest key (one of them if rows repeat it)."""
-    winners = exact_groups(docs, key, text).select(F.col("digest").alias("_digest"), F.col("keep_id").alias("_keep"))
-    rows = docs.withColumn("_digest", F.sha2(fold_case(F.col(text)), 256)).withColumn("_keep", F.col(key))
-    same = (rows["_digest"] == winners["_digest"]) & rows["_keep"].eqNullSafe(winners["_keep"])
-    return rows.join(winners, same, "left_semi").dropDuplicates(["_digest", "_keep"]).drop("_digest", "_keep")
+    """`docs` with one row left of each text: the one with the largest key (one of them if rows repeat it).
+
+    Most texts have no copy. Their rows are told by digest and stay where they are; only the others are shuffled again.
+    """
+    groups = exact_groups(docs, key, text).where("group_size > 1").select(F.col("digest").alias("_digest"), F.col("keep_id").alias("_keep"))
+    groups = cut_lineage(groups, "copied-texts")
+    copied = broadcast_if_small(groups.select("_digest"))
+    rows = docs.withColumn("_digest", F.sha2(fold_case(F.col(text)), 256))
+    several = rows.join(copied, "_digest", "left_semi").withColumn("_keep", F.col(key))
+    same = (several["_digest"] == groups["_digest"]) & several["_keep"].eqNullSafe(groups["_keep"])
+    kept = several.join(groups, same, "left_semi").dropDuplicates(["_digest", "_keep"]).drop("_keep")
+    return rows.join(copied, "_digest", "left_anti").unionByName(kept).drop("_digest").select(docs.columns)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ from accessgap.operators.clusters import connected_components
 from accessgap.session import cut_lineage, write_counted
 
 BAND_WIDTH = 1.4
-CUTS = 4
+CUTS = 8
 KNOWN_WORDS = 300_000
 # Hubs that a set is checked with for the first groups. Links that this leaves out are found between the groups.
 NEAREST_HUBS = 8
@@ -97,14 +97,14 @@ def band_of(size: int) -> tuple[int, int, int]:
 def scheme(high: int, percent: int) -> tuple[np.ndarray, np.ndarray, int] | None:
     """How sets cut the hashes: ends of the pieces, the pieces of each subset, and how many parts are to spare.
 
-    Spare parts (2 %) make up for parts in which a subset is empty.
+    Spare parts make up for parts in which a subset is empty, as some are in the smallest sets of a band.
     """
     k = (100 - percent) * high // percent
     if k == 0:
         return None  # only equal sets are similar enough, and those are merged before
     needed = k // 2 + 1
-    spare = needed // 50
-    n1, n2 = needed + spare, 3 if k < 8 else 2  # at most one piece of a part may differ
+    spare = min(4 + needed // 6, k // 2)
+    n1, n2 = needed + spare, 4 if k < 8 else 3  # at most one piece of a part may differ
     ends = np.linspace(0, 2.0 ** 64, n1 * n2 + 1)[1:-1].astype(np.uint64)
     return ends, np.array(list(combinations(range(n2), n2 - 1))), spare
 

@@ -42,15 +42,20 @@ class ChunkTokens(dict):
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= KNOWN_CHUNKS:
             self.clear()
-        value = self[chunk] = self.ids(chunk)
+        if chunk[-1:] in (",", ".") and chunk[-2:-1].isalpha() and chunk.isascii():
+            value = self[chunk[:-1]] + self[chunk[-1]]  # a mark after a letter is a token of its own
+        else:
+            value = self.ids(chunk)
+        self[chunk] = value
         return value
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit numbers.
 
-        The tokenizer drops white space and never joins what it separates, so parts can be encoded one by one.
+        The tokenizer drops white space and never joins what it separates, so parts can be encoded one by one. It also
+        drops case; bytes.lower does that for A-Z, so that fewer parts differ.
         """
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        return b"".join(map(self.__getitem__, text.encode().lower().decode().replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=2)
@@ -62,7 +67,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
                  end_id: int = 1, with_ids: bool = False) -> DataFrame:
     """(key, piece, start, length, ids_crc32) for each piece of each text's token ids followed by `end_id`.
 
-    `tokenizer` is the path of a tokenizers file whose splitting drops white space; each executor needs it. A null
+    `tokenizer` is the path of a tokenizers file that drops white space and case and cuts words from marks; each executor needs it. A null
     text is empty and gives one piece of one token. with_ids adds the ids themselves as `ids`, an array of int.
     """
     id_type = docs.schema[key].dataType.simpleString()

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from accessgap.llm.common import read, small_batches
 from accessgap.session import cut_lineage, scratch_path
 
+FRAMES_PER_TASK = 64
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 1 << 28
 # The public seekable format: magic numbers of the skippable frame and of its footer.
@@ -37,7 +38,7 @@ def record(row, date: str) -> bytes:
             f"WARC-Date: {date}", f"WARC-Target-URI: {''.join((row.url or 'about:blank').split())}",
             f"WARC-Payload-Digest: sha256:{row.digest}"]
     if revisit:
-        head += [f"WARC-Refers-To: <urn:page:{int(row.refers_to)}>", f"WARC-Profile: {REVISIT_PROFILE}"]
+        head += [f"WARC-Refers-To: <urn:page:{row.refers_to}>", f"WARC-Profile: {REVISIT_PROFILE}"]
     block = http if revisit else http + row.payload
     head += ["Content-Type: application/http;msgtype=response", f"Content-Length: {len(block)}"]
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
@@ -140,7 +141,9 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
             yield bundle.close()
 
     rows = with_references(pages.select(F.col(key).cast("long").alias("id"), F.col(url).alias("url"), F.col(html).alias("html")))
-    return cut_lineage(rows.mapInPandas(write, "id long, frame long, offset long, length long, bundle string"), "archive-index")
+    rows = rows.withColumns({c: F.col(c).cast("string") for c in ("id", "refers_to")})  # pandas has no large numbers beside nulls
+    index = rows.mapInPandas(write, "id string, frame long, offset long, length long, bundle string")
+    return cut_lineage(index.withColumn("id", F.col("id").cast("long")), "archive-index")
 
 
 def read_archives(index: DataFrame, folder: str) -> DataFrame:
@@ -159,17 +162,20 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                         rows = parsed_records(zstandard.ZstdDecompressor().decompress(file.read(starts[frame][1])))
                         yield pd.DataFrame([(page_of(r["WARC-Record-ID"]), r["WARC-Target-URI"], r["WARC-Type"],
                                              page_of(r.get("WARC-Refers-To")), r["WARC-Payload-Digest"].split(":")[1], r["payload"])
-                                            for r in rows], columns=["id", "url", "record_type", "refers_to", "digest", "payload"]).astype(
-                                                {"id": "Int64", "refers_to": "Int64"})
+                                            for r in rows], columns=["id", "url", "record_type", "refers_to", "digest", "payload"])
 
-    frames = index.select("bundle", "frame").distinct()
-    return frames.mapInPandas(open_frames, "id long, url string, record_type string, refers_to long, digest string, payload binary")
+    frames = cut_lineage(index.select("bundle", "frame").distinct(), "frames")
+    # The list of frames is tiny beside what they hold, so their number decides on that of tasks.
+    tasks = max(frames.count() // FRAMES_PER_TASK, index.sparkSession.sparkContext.defaultParallelism)
+    found = frames.repartition(tasks, "bundle", "frame").mapInPandas(
+        open_frames, "id string, url string, record_type string, refers_to string, digest string, payload binary")
+    return found.withColumns({c: F.col(c).cast("long") for c in ("id", "refers_to")})
 
 
-def page_of(record_id: str | None) -> int | None:
+def page_of(record_id: str | None) -> str | None:
     """The page's key in a record's id."""
     value = (record_id or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(value) if value.lstrip("-").isdigit() else None
+    return value if value.lstrip("-").isdigit() else None
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

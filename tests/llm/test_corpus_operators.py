@@ -48,6 +48,29 @@ def test_exact_copies(docs):
     assert sorted(r["doc_id"] for r in left) == sorted(max(g) for g in groups.values())
 
 
+def test_links_of_long_texts_at_80_percent(spark):
+    # Texts of 90 to 1,500 words, each with copies that differ by more and more words; some share passages only.
+    chance, texts = random.Random(8), []
+    for length in (90, 130, 250, 600, 1500):
+        for _ in range(3):
+            words = [f"{chance.choice(WORDS)}{chance.randrange(50)}" for _ in range(length)]
+            for share in (0.001, 0.004, 0.008, 0.012, 0.02):
+                texts.append([w if chance.random() > share else "other" for w in words])
+            texts.append(words[:length // 2] + [chance.choice(WORDS) for _ in range(length // 2)])
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    group = list(range(len(sets)))
+    links = 0
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b):
+                links += 1
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    found = jaccard_join.near_copies(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"))
+    assert links > 30
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(group))
+
+
 def test_linked_groups_equal_brute_force(docs):
     sets = []
     for t in texts():
@@ -212,6 +235,14 @@ def test_archives_round_trip(spark, tmp_path):
     assert all(bytes(rows[i]["payload"]).decode() == (pages[i][2] or "") for i in range(8) if rows[i]["record_type"] == "response")
 
 
+def test_archives_keep_large_and_missing_keys(spark, tmp_path):
+    first = 1152921504606846977
+    pages = [(first + i, "http://a.example/", "same text " * 20) for i in range(3)] + [(None, None, "other text " * 20)]
+    index = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path))
+    found = {r["id"]: r["refers_to"] for r in warc.read_archives(index, str(tmp_path)).collect()}
+    assert found == {first: None, first + 1: first, first + 2: first, None: None}
+
+
 def test_base_spans_equal_plain_patterns():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     chance = random.Random(3)
