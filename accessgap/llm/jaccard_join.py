@@ -13,7 +13,7 @@ Pairs are never listed within a group of copies:
 2. Each set is compared with two members of each of its signatures, the first and the last. It checks the
    nearest of them, and links form first groups.
 3. Only sets of different groups that share a signature are then compared, leaving out the group that a signature
-   mostly belongs to. A sketch of 256 parity bits, whose distance never exceeds the true one, rules out nearly all
+   mostly belongs to. A sketch of 512 parity bits, whose distance never exceeds the true one, rules out nearly all
    dissimilar pairs before the exact check.
 No link between groups is lost, and no cap applies. A text without words links with nothing.
 """
@@ -21,7 +21,7 @@ No link between groups is lost, and no cap applies. A text without words links w
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import combinations
 
 import numpy as np
@@ -36,6 +36,9 @@ from accessgap.session import cut_lineage, write_counted
 
 BAND_WIDTH = 1.4
 CUTS = 8
+# 64-bit numbers in a sketch. Too short a one rules out no large sets: unrelated sets differ in half of the bits only.
+SKETCH = 8
+BITS = [f"bits{i}" for i in range(SKETCH)]
 KNOWN_WORDS = 300_000
 # Hubs that a set is checked with for the first groups. Links that this leaves out are found between the groups.
 NEAREST_HUBS = 8
@@ -159,14 +162,14 @@ def set_features(length: int):
                 hashes = shingle_hashes(text.as_py(), length)
                 size.append(len(hashes))
                 name.append(set_names(hashes))
-                odd = np.bincount((hashes & np.uint64(255)).astype(np.int64), minlength=256) & 1
+                odd = np.bincount((hashes & np.uint64(64 * SKETCH - 1)).astype(np.int64), minlength=64 * SKETCH) & 1
                 sketch.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             names = np.array(name, np.uint64).reshape(-1, 2).view(np.int64)
-            bits = np.array(sketch, np.int64).reshape(-1, 4)
+            bits = np.array(sketch, np.int64).reshape(-1, SKETCH)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(size, pa.int64()), pa.array(names[:, 0]), pa.array(names[:, 1]),
-                 *[pa.array(bits[:, i]) for i in range(4)]],
-                names=["id", "size", "name1", "name2", "bits0", "bits1", "bits2", "bits3"])
+                 *[pa.array(bits[:, i]) for i in range(SKETCH)]],
+                names=["id", "size", "name1", "name2", *BITS])
     return features
 
 
@@ -233,8 +236,8 @@ def close_pairs(percent: int):
 
 def sketch_distance(a: str, b: str) -> Column:
     """Least number of shingles in which two sets differ, by their parity bits."""
-    parts = [F.bit_count(F.col(f"{a}.bits{i}").bitwiseXOR(F.col(f"{b}.bits{i}"))) for i in range(4)]
-    return parts[0] + parts[1] + parts[2] + parts[3]
+    parts = [F.bit_count(F.col(f"{a}.{bits}").bitwiseXOR(F.col(f"{b}.{bits}"))) for bits in BITS]
+    return reduce(Column.__add__, parts)
 
 
 def may_link(a: str, b: str, percent: int) -> Column:
@@ -273,12 +276,10 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", length
     small_batches(docs.sparkSession)
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     id_type = docs.schema["id"].dataType.simpleString()
-    rows = cut_lineage(docs.mapInArrow(set_features(length), f"""id {id_type}, size long, name1 long, name2 long,
-        bits0 long, bits1 long, bits2 long, bits3 long"""), "shingle-features")
+    rows = cut_lineage(docs.mapInArrow(set_features(length), f"id {id_type}, size long, name1 long, name2 long, " + ", ".join(f"{c} long" for c in BITS)), "shingle-features")
     name = ["size", "name1", "name2"]
-    bits = [f"bits{i}" for i in range(4)]
     sets = cut_lineage(rows.where("size > 0").groupBy(*name).agg(
-        F.min("id").alias("set"), *[F.first(c).alias(c) for c in bits]), "shingle-names")
+        F.min("id").alias("set"), *[F.first(c).alias(c) for c in BITS]), "shingle-names")
 
     window = docs.select("text").mapInArrow(window_shingles(length, percent), "name1 long, shingle long")
     lone = (window.groupBy("shingle").agg(F.min("name1").alias("name1"), F.max("name1").alias("last")).where("name1 = last")
@@ -291,7 +292,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", length
     shared = signed.groupBy("signature").agg(F.min("set").alias("first"), F.max("set").alias("last")).where("first <> last")
     members = cut_lineage(signed.join(shared, "signature"), "shared-signatures")
 
-    facts = sets.select("set", "size", *bits)
+    facts = sets.select("set", "size", *BITS)
     pairs = members.select(F.col("set").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a <> b").distinct()
     near = (pairs.join(facts.alias("x"), F.col("a") == F.col("x.set")).join(facts.alias("y"), F.col("b") == F.col("y.set"))
             .where(may_link("x", "y", percent)).groupBy("a").agg(F.sort_array(F.collect_list(F.struct(sketch_distance("x", "y").alias("far"), "b"))).alias("hubs"))
