@@ -15,11 +15,10 @@ bin, or dashes for a bin without terms.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accessgap.llm.common import WORD, read, unit
-from accessgap.session import cut_lineage
+from accessgap.llm.common import WORD, unit
 
 BINS = 64
 SHINGLE = 5
@@ -69,63 +68,3 @@ def likeness(a: Column, b: Column) -> Column:
     used = F.size(F.filter(bins, lambda i: (part(a, i) != EMPTY) | (part(b, i) != EMPTY)))
     same = F.size(F.filter(bins, lambda i: (part(a, i) != EMPTY) & (part(a, i) == part(b, i))))
     return F.when(used == 0, F.lit(1.0)).otherwise(same / used)
-
-
-def next_keys(keys: DataFrame, key: str) -> DataFrame:
-    """(key, _next): each different key with the following one, the last with the first.
-
-    Keys are sorted in ranges, one task each; only the first key of each range is compared across ranges.
-    """
-    ranges = cut_lineage(keys.select(key).distinct().repartitionByRange(key).select(
-        key, F.spark_partition_id().alias("_range")), "key-ranges")
-    order = Window.partitionBy(F.lit(0)).orderBy("_range")
-    starts = ranges.groupBy("_range").agg(F.min(key).alias("_start"))
-    starts = starts.select("_range", F.coalesce(F.lead("_start").over(order), F.min("_start").over(Window.partitionBy(F.lit(0)))).alias("_after"))
-    following = F.lead(key).over(Window.partitionBy("_range").orderBy(key))
-    return ranges.select(key, "_range", following.alias("_next")).join(starts, "_range").select(
-        key, F.coalesce("_next", "_after").alias("_next"))
-
-
-def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Fingerprints of all texts and of their edited versions, with what they tell about likeness.
-
-    The edited text has the last quarter of the code points replaced by the first as many of the next document in
-    ascending order of keys, the last document being followed by the first. A null text counts as empty. Rows that
-    repeat key and text give one row; of different texts under one key, the smallest serves as "next". Rows without
-    a key have no place in the order and are left out.
-    """
-    docs = docs.where(F.col(key).isNotNull())
-    rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).repartition("id").distinct()
-    rows = rows.withColumn("n_chars", F.length("text").cast("long"))
-    quarter = F.floor(F.col("n_chars") / 4).cast("int")
-    order = next_keys(docs.select(F.col(key).alias("id")), "id")
-    order = cut_lineage(order.join(rows.groupBy("id").agg(F.max(quarter).alias("_taken")), "id"), "key-order")
-    # What each document lends to the one before it: no more than that one replaces.
-    lent = rows.join(order.select(F.col("id").alias("_before"), F.col("_next").alias("id"), "_taken"), "id").groupBy(
-        "_before").agg(F.min(F.substr("text", F.lit(1), F.col("_taken"))).alias("_lent"))
-    both = rows.join(lent, F.col("id") == F.col("_before"), "left").withColumn(
-        "edited", F.concat(F.substr("text", F.lit(1), (F.col("n_chars") - quarter).cast("int")),
-                           F.substr(F.coalesce("_lent", F.lit("")), F.lit(1), quarter)))
-    # All branches of the plan share one shuffle of the texts.
-    name = F.xxhash64("text").alias("name")
-    own = both.select("id", name, "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
-    versions = both.select("id", name, F.explode(F.array(F.struct(F.lit(False).alias("is_edited"), "text"),
-                                                         F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")))).alias("v"))
-    prints = fingerprints(versions.select("id", "name", "v.*"), ["id", "name", "is_edited"])
-    prints = prints.groupBy(F.col("id").alias("_id"), F.col("name").alias("_name")).agg(
-        F.max(F.when(~F.col("is_edited"), F.col("fingerprint"))).alias("fingerprint"),
-        F.max(F.when(F.col("is_edited"), F.col("fingerprint"))).alias("edited_fingerprint"))
-    found = own.join(prints, (F.col("id") == F.col("_id")) & (F.col("name") == F.col("_name"))).select(
-        "id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint")
-    found = cut_lineage(found, "fingerprints")
-    following = order.select("id", "_next").join(
-        found.groupBy(F.col("id").alias("_next")).agg(F.min("fingerprint").alias("_next_print")), "_next").select("id", "_next_print")
-    return found.join(following, "id", "left").select(
-        F.col("id").alias(key), "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.coalesce("_next_print", no_words())).alias("near_next"))
-
-
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every document and of its edited version, with their likeness and that of the next document."""
-    return edited_fingerprints(read(spark, data_dir, "documents"))

@@ -7,7 +7,7 @@ import os
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -140,15 +140,24 @@ def test_rows_of_a_frequent_key_spread_over_buckets(spark):
     assert sorted(r["slot"] for r in placed.collect()) == list(range(2000))
 
 
-def test_fingerprints_of_texts_and_edits(docs):
-    rows = {r["doc_id"]: r for r in fingerprints.edited_fingerprints(docs).collect()}
-    own = [t or "" for t in texts()]
-    for i, t in enumerate(own):
-        cut = len(t) // 4
-        edited = t[:len(t) - cut] + own[(i + 1) % len(own)][:cut]
-        assert rows[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
-        assert 0 <= rows[i]["near_edited"] <= 1
-        assert all((rows[i]["fingerprint"] == rows[j]["fingerprint"]) for j in range(i) if own[j] == t)
+def test_likeness_estimates_generalised_jaccard(spark):
+    # Each text is compared with itself, with its first half twice over, and with one that shares a part of it.
+    chance, pairs = random.Random(9), []
+    for i in range(40):
+        words = chance.choices(WORDS, k=300)
+        cut = chance.randrange(300)
+        pairs += [(words, words), (words, words[:150] * 2), (words, words[:cut] + chance.choices(WORDS, k=300 - cut))]
+    pairs += [([], []), ([], ["one"]), (["one", "two"], ["one", "two"])]
+    rows = [(i, side, " ".join(p[side])) for i, p in enumerate(pairs) for side in (0, 1)]
+    prints = fingerprints.fingerprints(spark.createDataFrame(rows, "id int, side int, text string"), ["id", "side"]).groupBy("id").agg(
+        *[F.max(F.when(F.col("side") == side, F.col("fingerprint"))).alias(name) for side, name in enumerate("ab")])
+    found = {r["id"]: r["like"] for r in prints.select("id", fingerprints.likeness(F.col("a"), F.col("b")).alias("like")).collect()}
+    errors = []
+    for i, (a, b) in enumerate(pairs):
+        x, y = (Counter(tuple(t[k:k + 5]) for k in range(max(len(t) - 4, min(len(t), 1)))) for t in (a, b))
+        errors.append(abs(found[i] - ((x & y).total() / (x | y).total() if x or y else 1)))
+        assert a != b or errors[-1] == 0
+    assert sum(errors) / len(errors) < 0.05 and max(errors) < 0.3
 
 
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer files")
@@ -278,7 +287,7 @@ def test_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     for result in [exact_dedup.mark_copies(none), jaccard_join.near_copies(none), mixing.mix_sources(none),
-                   sharding.shuffle_into_shards(none), fingerprints.edited_fingerprints(none),
+                   sharding.shuffle_into_shards(none), fingerprints.fingerprints(none, ["doc_id"]),
                    quality.judge(none, none.select("doc_id")), personal_data.personal_data(none), html_text.main_text(pages),
                    warc.read_archives(warc.write_archives(pages, str(tmp_path)), str(tmp_path))]:
         assert result.count() == 0
