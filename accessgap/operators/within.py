@@ -1,13 +1,14 @@
-"""Join of all points within a distance of each other, and the choice of sites that serve the most."""
+"""Join of all points within a distance of each other, the two sites nearest to a point, and the choice of sites that serve the most."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accessgap.functions import geodesic as gd
 from accessgap.session import cut_lineage
-
+# No two points on the Earth are further apart.
+HALF_ROUND_M = 20_040_000.0
 
 
 def points_within(origins: DataFrame, targets: DataFrame, radius_m: float) -> DataFrame:
@@ -35,6 +36,31 @@ def points_within(origins: DataFrame, targets: DataFrame, radius_m: float) -> Da
     return measured.where(F.col("distance_m") <= radius_m)
 
 
+def two_nearest(origins: DataFrame, sites: DataFrame, start_m: float = 5000.0) -> DataFrame:
+    """(origin, site, distance_m, next_m): the nearest site of each origin and how far the one after it is.
+
+    Both sides are (id, lon, lat). Of sites at the same distance the smaller id is named. An origin is done in the first
+    round that finds two sites within its radius, as all others are further away; the radius then doubles. next_m is null
+    if there is only one site; origins have no row if there is none, or if they have no coordinates.
+    """
+    pending = cut_lineage(origins.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).select("id", "lon", "lat"), "two-nearest")
+    radius, found = start_m, None
+    if len(sites.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).take(2)) < 2:
+        radius = HALF_ROUND_M
+    while True:
+        place = F.row_number().over(Window.partitionBy("origin").orderBy("distance_m", "target"))
+        ranked = points_within(pending, sites, radius).withColumn("place", place).where(F.col("place") <= 2)
+        done = ranked.groupBy(F.col("origin")).agg(
+            F.min_by("target", "place").alias("site"), F.min("distance_m").alias("distance_m"),
+            F.max(F.when(F.col("place") == 2, F.col("distance_m"))).alias("next_m"))
+        done = cut_lineage(done.where(F.col("next_m").isNotNull() | F.lit(radius >= HALF_ROUND_M)), "two-nearest")
+        found = done if found is None else found.unionByName(done)
+        pending = cut_lineage(pending.join(done, F.col("id") == F.col("origin"), "left_anti"), "two-nearest")
+        if radius >= HALF_ROUND_M or pending.isEmpty():
+            return found
+        radius = min(2 * radius, HALF_ROUND_M)
+
+
 def best_coverage(reach: DataFrame, k: int) -> list[tuple]:
     """(site, tracts, people) of up to `k` sites, each the one that serves the most people not served by those before.
 

@@ -54,7 +54,7 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def _publish(spark: SparkSession, root: str, run_id: str) -> None:
+def publish_run(spark: SparkSession, root: str, run_id: str) -> None:
     """Point CURRENT at a run: write a new pointer file and rename it over the old one."""
     root = root.rstrip("/")
     staged = f"{root}/.CURRENT-{run_id}"
@@ -99,7 +99,7 @@ def refresh_layers(spark: SparkSession, data_dir: str, root: str, region=tx.DEFA
     care = layers.care_zones
     require_unique(food, ["census_tract_id"], "food_desert_zones")
     require_unique(care, ["census_tract_id"], "healthcare_desert_zones")
-    _publish(spark, root, run_id)
+    publish_run(spark, root, run_id)
     counts = [(name, int(layers.row_counts[name])) for name in LAYER_NAMES]
     return spark.createDataFrame(counts, "layer string, rows bigint")
 
