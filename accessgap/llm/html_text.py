@@ -6,9 +6,10 @@ are measured as entropies over the host's pages. Menus, banners and notices look
 so their nodes score low, and their branches are removed from each page.
 
 What HTML itself says about an element comes first: <nav>, <footer> or class="ad" are left out, as their texts often
-differ from page to page like an article's. A class name only counts where it can't mean the layout of the whole page: not
-on an <article> or <main> or for those inside, nor on what holds most of a page without them. Of an <article> or <main> no
-branch is removed, only single texts that nearly every page of the host repeats.
+differ from page to page like an article's. A class name or id only counts as a whole, so that "related-work" is no list of
+related pages, and where it can't mean the layout of the whole page: not on an <article> or <main> or for those inside, nor
+on what holds most of a page without them. Of an <article> or <main> no branch is removed, only single paragraphs that
+nearly every page of the host repeats. Its headings, lists and tables stay, as pages of one kind share their words.
 """
 
 from __future__ import annotations
@@ -33,10 +34,17 @@ BLOCKS = frozenset("""html body p div h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BY_THE_WAY = frozenset("nav footer aside form menu dialog".split())
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar toolbar".split())
-# Parts of class names and ids that mark menus, adverts, notices and comments.
-MARKS = frozenset("""ad ads advert adverts advertisement sponsor sponsored promo promotion nav navbar navigation menu breadcrumb
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Class names and ids that mark adverts, also within a sentence, and those of menus, notices and comments.
+ADVERTS = frozenset("ad ads advert adverts advertisement advertisements sponsor sponsored promo promotion".split())
+MARKS = ADVERTS | frozenset("""nav navbar navigation menu breadcrumb
     breadcrumbs sidebar footer cookie cookies consent gdpr notice popup modal overlay newsletter subscribe signup share sharing
     social comment comments disqus related recommended pagination""".split())
+# Words that may stand beside them in a name without giving it another meaning, as in "ad-box" or "comments-section".
+SHAPES = frozenset("""area banner bar block bottom box buttons container content form inner left links list module outer panel
+    posts right section site slot top widget wrap wrapper""".split())
+# A text that a whole site repeats is a notice if it stands in one of these, not in a heading, list or table.
+NOTICES = ["p", "div", "section", "blockquote"]
 # What closes an open <p>, and elements that end when the next of their kind starts.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 NAME_PARTS = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
@@ -48,6 +56,19 @@ LEAST_PAGES = 4
 EVERYWHERE = 0.9
 
 
+def marked(attrs: dict[str, str | None], marks: frozenset[str]) -> bool:
+    """Whether a class name or id of the element consists of `marks`, apart from words for its shape."""
+    for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split():
+        words = {word.lower() for word in NAME_PARTS.findall(name)}
+        if words & marks and words <= marks | SHAPES:
+            return True
+    return False
+
+
+def hidden(attrs: dict[str, str | None]) -> bool:
+    return "hidden" in attrs or attrs.get("aria-hidden") == "true" or "display:none" in (attrs.get("style") or "").replace(" ", "")
+
+
 class PageBlocks(HTMLParser):
     """Collects a page's blocks of text as (path, declared importance or None, text)."""
 
@@ -60,8 +81,11 @@ class PageBlocks(HTMLParser):
         self.marked = 0
         self.text: list[str] = []
         self.silent: list[str] = []
+        # Elements within a sentence from the one on that is an advert or hidden.
+        self.skipped: list[str] = []
 
     def end_block(self) -> None:
+        self.skipped.clear()
         text = SPACE.sub(" ", "".join(self.text)).strip()
         self.text.clear()
         if text:
@@ -72,14 +96,13 @@ class PageBlocks(HTMLParser):
     def declared(self, tag: str, attrs: dict[str, str | None]) -> tuple[float | None, tuple[int, ...]]:
         """What the element says about itself, or else what its parent does, and the marked elements it is in."""
         above, marks = self.open[-1][2:] if self.open else (None, ())
-        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-        hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or "display:none" in (attrs.get("style") or "").replace(" ", "")
-        if above == 0 or hidden or tag in BY_THE_WAY or attrs.get("role") in ROLES or (tag == "header" and above != 1):
+        if above == 0 or hidden(attrs) or tag in BY_THE_WAY or attrs.get("role") in ROLES or (tag == "header" and above != 1):
             return 0.0, marks
         # An article within an article is a comment or a teaser, and its names and those around it count.
         if tag == "main" or (tag == "article" and all(x[0] != "article" for x in self.open)):
             return 1.0, ()
-        if names.strip() and tag not in ("html", "body") and any(x.lower() in MARKS for x in NAME_PARTS.findall(names)):
+        # The id of a heading is where links to its section lead.
+        if tag not in HEADINGS and tag not in ("html", "body") and marked(attrs, MARKS):
             self.marked += 1
             marks = (*marks, self.marked)
         return above, marks
@@ -99,10 +122,14 @@ class PageBlocks(HTMLParser):
                 label = ".".join([tag, *sorted((own.get("class") or "").split())])
                 path = f"{self.open[-1][1]}>{label}" if self.open else label
                 self.open.append((tag, path, *self.declared(tag, own)))
+        elif tag not in BLOCKS and tag not in VOID and (self.skipped or (attrs and (marked(dict(attrs), ADVERTS) or hidden(dict(attrs))))):
+            self.skipped.append(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in self.silent:
             del self.silent[self.silent.index(tag):]
+        elif tag in self.skipped:
+            del self.skipped[len(self.skipped) - 1 - self.skipped[::-1].index(tag):]
         elif tag in BLOCKS and HOLD_BLOCKS.isdisjoint(self.silent):
             self.end_block()
             for i in range(len(self.open) - 1, -1, -1):
@@ -111,7 +138,7 @@ class PageBlocks(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
-        if not self.silent:
+        if not self.silent and not self.skipped:
             self.text.append(data)
 
 
@@ -198,6 +225,8 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
         removed = F.exists(F.coalesce("low", F.array().cast("array<string>")),
                            lambda p: (block["path"] == p) | block["path"].startswith(F.concat(p, F.lit(">"))))
         repeated = F.array_contains(F.coalesce("everywhere", F.array().cast("array<bigint>")), F.xxhash64(block["text"]))
+        label = F.substring_index(F.substring_index(block["path"], ">", -1), ".", 1)
+        repeated &= block["declared"].isNull() | (label.isin(NOTICES) & ~block["path"].rlike(r">(li|dd|td|th)[.>]"))
         return ~repeated & (block["declared"].isNotNull() | ~removed)
 
     kept = parsed.join(low, F.col("site") == F.col("_site"), "left").withColumn("blocks", F.filter("blocks", stays))

@@ -230,9 +230,20 @@ def test_names_of_wrappers_remove_no_article(spark):
     assert kept('<div class="layout has-sidebar"><article>Story</article><div class=sidebar>Links</div></div>') == ["Story"]
     assert kept('<article class="post category-social">Story<div class=comments><article>Hm</article></div></article>') == ["Story"]
     assert kept('<div class="has-sidebar"><p>A long story</p><div class=sidebar>Links</div></div>') == ["A long story"]
-    pages = [(i, f"http://a.example/{i}", f"<article><p>Story {i}</p><p>Write to us</p></article>") for i in range(8)]
+    for name in ("related-work", "menu", "footer-design", "comment-on-the-act"):
+        assert kept(f'<article><h2 id="{name}">Title</h2><p>Story</article>') == ["Title", "Story"]
+    assert kept('<article><section id="social-impact">Story</section><div class="comments-section">Hm</div></article>') == ["Story"]
+    # Recipes share the names of their parts, their cells and one notice.
+    recipe = "<article><h2>Ingredients</h2><table><tr><td><p>1 cup</p></table><h2>Method</h2><p>Story {}</p><p>Write to us</p></article>"
+    pages = [(i, f"http://a.example/{i}", recipe.format(i)) for i in range(8)]
     found = html_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
-    assert {r["page_id"]: r["text"] for r in found} == {i: f"Story {i}" for i in range(8)}
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"Ingredients\n1 cup\nMethod\nStory {i}" for i in range(8)}
+
+
+def test_adverts_within_a_sentence_go():
+    page = """<article><p>One <span class="ad">buy <b>now</b> <span>or</span> never</span>two <code><span class="comment"># three</span></code>
+        <i class=sponsored>unclosed<p>four <span style="display: none">five</span></article>"""
+    assert [t for _, _, t in html_text.page_blocks(page)] == ["One two # three", "four"]
 
 
 def test_archives_round_trip(spark, tmp_path):
