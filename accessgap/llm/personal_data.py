@@ -34,8 +34,9 @@ TELLING = re.compile("[0-9@]")
 GROUP = r"(?=[A-Za-z]*+[0-9])[A-Za-z0-9]++(?![.,:/@_]?[^\W_]|[@_])"
 GROUPS = re.compile(rf"(?<![^\s\"'(<\[])(?:\({GROUP}\)|{GROUP})(?:(?:[ -]|(?<=\))|(?=\())(?:\({GROUP}\)|{GROUP}|[A-Z]{{2,4}}+(?=[ -][A-Z]*+[0-9])))++")
 GROUPS_END = re.compile(r"[\"')>\].:!?]*+(?:[\s,;]|\Z)")
-# Longer rows of groups are lists or tables: an account number has up to 34 characters in groups of four.
-LONGEST_GROUPS = 42
+# Longer rows of groups may as well be lists, whose members are strings of their own: an account number has up to 34
+# characters in groups of four.
+LONGEST_ALONE = 42
 ROUNDS = 3
 LEAST_SEEDS = 5
 CONFIDENCE = 0.7
@@ -77,8 +78,14 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
 
 def surroundings(text: str, start: int, end: int) -> list[str]:
     """Patterns of a place: the two words before it, and the words on both sides."""
-    before = text[max(0, start - 60):start].lower().split()[-2:]
-    after = text[end:end + 40].lower().split()[:1]
+    # The reach doubles until it holds whole words: the first of those before and the last of those after may be cut.
+    reach = 60
+    while len(before := text[max(0, start - reach):start].split()) < 3 and reach < start:
+        reach *= 2
+    reach = 40
+    while len(after := text[end:end + reach].split()) < 2 and end + reach < len(text):
+        reach *= 2
+    before, after = [w.lower() for w in before[-2:]], [w.lower() for w in after[:1]]
     found = []
     if len(before) == 2:
         found.append(" ".join(before) + " _")
@@ -92,7 +99,7 @@ def grouped(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int
     starts, found = [s for s, _, _ in known], []
     for m in GROUPS.finditer(text):
         start, end = m.span()
-        if 5 <= end - start <= LONGEST_GROUPS and not {" ", "("}.isdisjoint(m[0]) and GROUPS_END.match(text, end):
+        if end - start >= 5 and not {" ", "("}.isdisjoint(m[0]) and GROUPS_END.match(text, end):
             i = bisect_left(starts, end)
             if all(e <= start for _, e, _ in known[max(0, i - 4):i]):
                 found.append((start, end, None))
@@ -109,7 +116,7 @@ def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = item.as_py() or ""
             known = base_spans(text)
             places: list = known + grouped(text, known)
-            taken = sorted(places, key=lambda s: s[0])
+            taken = sorted((s for s in places if s[2] or s[1] - s[0] <= LONGEST_ALONE), key=lambda s: s[0])
             covered = 0
             for m in CANDIDATE.finditer(text):
                 value = m[1].rstrip(".:!?")

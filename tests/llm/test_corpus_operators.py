@@ -294,6 +294,18 @@ def test_identifiers_in_groups_are_found_whole(spark):
     assert [tuple(s) for s in found["spans"]] == [(16, 29, "phone")]
 
 
+def test_long_identifiers_and_words_stay_whole(spark):
+    # Made-up keys in thirteen groups of four digits, and one word longer than the reach of a context.
+    long = " ".join(["0958"] * 13)
+    assert [long] == [f"call {long} now"[s:e] for s, e, _ in personal_data.grouped(f"call {long} now", [])]
+    text = f"call {'w' * 500} {'v' * 90} 12345 {'u' * 300} end"
+    at = text.index("12345")
+    assert personal_data.surroundings(text, at, at + 5) == ["w" * 500 + " " + "v" * 90 + " _", "v" * 90 + " _ " + "u" * 300]
+    rows = [(i, f"my phone number +44 20 7946 0{i} is new") for i in range(100, 130)] + [(1, f"my phone number {long} is new")]
+    found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 1").first()
+    assert (16, 16 + len(long), "phone") in [tuple(s) for s in found["spans"]]
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
