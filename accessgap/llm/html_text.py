@@ -58,6 +58,8 @@ EVERYWHERE = 0.9
 
 def marked(attrs: dict[str, str | None], marks: frozenset[str]) -> bool:
     """Whether a class name or id of the element consists of `marks`, apart from words for its shape."""
+    if "class" not in attrs and "id" not in attrs:
+        return False
     for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split():
         words = {word.lower() for word in NAME_PARTS.findall(name)}
         if words & marks and words <= marks | SHAPES:
@@ -122,8 +124,10 @@ class PageBlocks(HTMLParser):
                 label = ".".join([tag, *sorted((own.get("class") or "").split())])
                 path = f"{self.open[-1][1]}>{label}" if self.open else label
                 self.open.append((tag, path, *self.declared(tag, own)))
-        elif tag not in BLOCKS and tag not in VOID and (self.skipped or (attrs and (marked(dict(attrs), ADVERTS) or hidden(dict(attrs))))):
-            self.skipped.append(tag)
+        elif (self.skipped or attrs) and tag not in BLOCKS and tag not in VOID:
+            own = {} if self.skipped else dict(attrs)
+            if self.skipped or marked(own, ADVERTS) or hidden(own):
+                self.skipped.append(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in self.silent:
