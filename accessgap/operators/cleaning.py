@@ -69,7 +69,7 @@ def conform_atlas(atlas: DataFrame) -> DataFrame:
           "latracts1", "lowincometracts", "lilatracts_1and10"]}
     ohu = tt.to_double(m["ohu2010"])
     return atlas.select(
-        repair_key(tt.strip(m["censustract"])).alias("census_tract_id"),
+        repair_key(m["censustract"]).alias("census_tract_id"),
         tt.to_integral(m["pop2010"]).alias("population"),
         tt.to_integral(m["medianfamilyincome"]).alias("median_income"),
         tt.to_double(m["povertyrate"]).alias("poverty_rate"),

@@ -41,7 +41,7 @@ def _split(key: Column) -> Column:
 def tract_features(layers: AccessLayers) -> DataFrame:
     """One row per region tract: the source flag (NULL when missing) and model features."""
     atlas = layers.raw.tract_atlas.select(
-        cl.repair_key(tt.strip(tt.missing_as_null(F.col("censustract")))).alias("census_tract_id"),
+        cl.repair_key(tt.missing_as_null(F.col("censustract"))).alias("census_tract_id"),
         tt.to_double(tt.missing_as_null(F.col("latracts1"))).alias("_flag"))
     t = layers.tracts.select("census_tract_id", *NUMERIC)
     food = layers.food_zones.select("census_tract_id", "nearest_grocery_distance_m", "num_food_access_points")

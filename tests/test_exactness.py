@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from accessgap.functions import geodesic as gd
 from accessgap.functions.text import strip
+from accessgap.operators.cleaning import conform_atlas
 from accessgap.operators.clusters import connected_components
 from accessgap.operators.nearest import nearest_distance
 from accessgap.plans import serving
@@ -74,3 +75,12 @@ def test_layer_collection_holds_the_layer(spark, small_dir, layer):
     found = json.loads(serving.layer_collection(spark, small_dir, layer, cap=7).first()["geojson"])
     assert found["type"] == "FeatureCollection"
     assert sorted(f["id"] for f in found["features"]) == sorted(r[0] for r in rows[0].select(rows[1]).collect())
+
+
+def test_tract_keys_are_padded_as_they_are(spark):
+    # Made-up keys: a blank is a character like any other, in every report and join alike.
+    keys = ["6001000100", " 600100010", "006001000100"]
+    row = {c: "1" for c in ["pop2010", "ohu2010", "povertyrate", "medianfamilyincome", "tracthunv", "tractsnap", "latracts1",
+                            "lowincometracts", "lilatracts_1and10"]}
+    found = conform_atlas(spark.createDataFrame([{"censustract": k, **row} for k in keys]))
+    assert [r["census_tract_id"] for r in found.collect()] == ["06001000100", "0 600100010", "006001000100"]
