@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from accessgap.plans import views as vw
 from accessgap.plans.layers import StoredLayers
 from accessgap.plans.refresh import read_published
+from accessgap.session import ensure_session_settings
 from accessgap.sources.tables import table_path
 
 DEBOUNCE_MS = 500
@@ -209,6 +210,7 @@ def run_request_answers(spark: SparkSession, source: str, root: str, layers_root
 
     Invalid requests go to <root>/quarantine with their reason.
     """
+    ensure_session_settings(spark)
     ledger = Ledger(root)
     results = _join(root, "results")
     quarantine = _join(root, "quarantine")
