@@ -45,6 +45,15 @@ def _cube(e: Column, r: float, axis: str) -> Column:
     return F.floor(e[axis] / F.lit(r))
 
 
+def _closest(pairs: DataFrame) -> DataFrame:
+    """The site with the smallest `_far` for each origin and type.
+
+    Plain numbers are aggregated by hashing, where a struct would have every pair sorted. All three are of one site.
+    """
+    return pairs.groupBy("_key", "type", "_olng", "_olat").agg(
+        *[F.min_by(c, "_far").alias(c) for c in ("_chord", "_slng", "_slat")])
+
+
 def nearest_distance(origins: DataFrame, key: str, lng: Column, lat: Column,
                      sites: DataFrame, site_type: Column, site_lng: Column, site_lat: Column,
                      types: list[str], start_m: float = DEFAULT_START_M,
@@ -83,11 +92,10 @@ def nearest_distance(origins: DataFrame, key: str, lng: Column, lat: Column,
                  .withColumn("_chord", gd.chord(F.col("_oe"), F.col("_se")))
                  .withColumn("_far", gd.surface_distance(F.col("_oe"), F.col("_se"), F.col("_olng"), F.col("_olat"),
                                                          F.col("_slng"), F.col("_slat"))))
-        best = (pairs.groupBy("_key", "type", "_olng", "_olat")
-                .agg(F.min_by(F.struct("_chord", "_slng", "_slat"), F.col("_far")).alias("_best")))
+        best = _closest(pairs)
         if not last:
-            best = best.where(F.col("_best._chord") <= F.lit(r))
-        done, count = write_counted(best.select("_key", "type", "_olng", "_olat", "_best"), "nearest-settled")
+            best = best.where(F.col("_chord") <= F.lit(r))
+        done, count = write_counted(best.select("_key", "type", "_olng", "_olat", "_slng", "_slat"), "nearest-settled")
         settled.append(done)
         settled_rows += count
         if last or settled_rows >= to_settle:
@@ -101,7 +109,7 @@ def nearest_distance(origins: DataFrame, key: str, lng: Column, lat: Column,
         found = found.unionByName(extra)
     found = found.select(
         "_key", "type",
-        gd.geodesic_distance(F.col("_olng"), F.col("_olat"), F.col("_best._slng"), F.col("_best._slat")).alias("distance_m"))
+        gd.geodesic_distance(F.col("_olng"), F.col("_olat"), F.col("_slng"), F.col("_slat")).alias("distance_m"))
     every = origins.select(F.col(key).alias("_key")).withColumn("type", F.explode(F.array(*[F.lit(t) for t in types])))
     return (every.join(found, ["_key", "type"], "left")
             .select(F.col("_key").alias(key), "type", "distance_m"))

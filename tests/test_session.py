@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from accessgap.operators.nearest import _closest
 from accessgap.session import cut_lineage, ensure_session_settings
 
 GUESSED, MEASURED = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
@@ -26,3 +27,11 @@ def test_rows_that_multiply_are_not_broadcast_by_the_size_of_their_file(spark):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_pairs_are_not_sorted_to_find_the_nearest_site(spark):
+    columns = "_key string, type string, _olng double, _olat double, _chord double, _slng double, _slat double, _far double"
+    pairs = spark.createDataFrame([("a", "clinic", 0.0, 0.0, c, c + 1, c + 2, c) for c in (3.0, 1.0, 2.0)], columns)
+    best = _closest(pairs)
+    assert "SortAggregate" not in best._jdf.queryExecution().executedPlan().toString()
+    assert best.collect() == [("a", "clinic", 0.0, 0.0, 1.0, 2.0, 3.0)]
