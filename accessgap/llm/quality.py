@@ -3,9 +3,9 @@
 The model is an interpolated bigram model with modified Kneser-Ney discounts, estimated from trusted documents by
 counts and joins that Spark shards by word and by pair. Rare words count as one of two classes, plain words and odd
 strings, and a word that repeats the one before it counts as a repetition. So text is judged by how it is built, not by
-its names and terms. Rare pairs leave their part to the lower order, so that probabilities still sum to 1. What counts
-as rare rises with the root of the corpus, and so do the tables of what remains. Scoring joins each document's pairs
-with these tables, which travel to the executors while they are small and are sharded otherwise.
+its names and terms. Every pair that trusted text holds has its own probability, and what counts as a rare word is the
+same for a corpus of any size. Scoring joins each document's pairs with the tables of words and pairs. The commonest
+pairs, which make up most of any text, travel to the executors; only what is not among them is shuffled to the rest.
 
 Half of the trusted documents, chosen by hash, train the model. The other half show what unseen good text is like: a
 document is rejected if its perplexity exceeds a high quantile of theirs in its language by more than SLACK. Where a
@@ -20,12 +20,11 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessgap.llm.common import WORD, broadcast_if_small, read
+from accessgap.llm.common import BROADCAST_ROWS, WORD, broadcast_if_small, read
 from accessgap.session import cut_lineage
 
-# Words and pairs are frequent from sqrt(words of the trusted text / scale) occurrences on.
-WORD_SCALE = 2e4
-PAIR_SCALE = 4e5
+# Words with fewer occurrences in the trusted text are rare.
+KNOWN_FROM = 3
 # Each document is taken to hold so many words of average trusted text besides its own: a few odd words decide nothing.
 PRIOR_WORDS = 20
 QUANTILE = 0.99
@@ -76,14 +75,13 @@ def discount(counts: DataFrame, count: str) -> Column:
 
 
 def language_model(trusted: DataFrame, text: str = "text") -> tuple[DataFrame, DataFrame]:
-    """Tables words (id, log_p, log_rest) and pairs (v, w, log_pair), all in natural logarithms.
+    """Tables words (id, log_p, log_rest) and pairs (v, w, n, gain), all in natural logarithms.
 
-    log_p is a word's probability without context and log_rest the part that its known followers leave to it;
-    log_pair is the interpolated probability of w after v.
+    log_p is a word's probability without context and log_rest the part that its known followers leave to it. gain is how
+    far the interpolated probability of w after v, a pair that trusted text holds n times, exceeds the product of the two.
     """
     counts = cut_lineage(word_pairs(trusted, text).groupBy(F.col("w").alias("id")).agg(F.count("*").alias("n")), "word-counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    known = cut_lineage(counts.where(F.col("n") >= max(3.0, math.sqrt(total / WORD_SCALE))).select("id"), "known-words")
+    known = cut_lineage(counts.where(F.col("n") >= KNOWN_FROM).select("id"), "known-words")
     n_words = known.count() + 3
 
     pairs = as_known(word_pairs(trusted, text), known).groupBy("v", "w").agg(F.count("*").alias("n"))
@@ -94,11 +92,12 @@ def language_model(trusted: DataFrame, text: str = "text") -> tuple[DataFrame, D
     all_follows, free = follows.agg(F.sum("n"), F.sum("d")).first()
     lower = follows.select("w", ((F.col("n") - F.col("d") + F.lit((free or 0.0) / n_words)) / F.lit(all_follows or 1)).alias("p"))
 
-    pairs = pairs.withColumn("given", F.when(F.col("n") >= math.sqrt(total / PAIR_SCALE), F.col("n") - discount(pairs, "n")))
-    after = pairs.groupBy("v").agg(F.sum("n").alias("all"), F.coalesce(F.sum("given"), F.lit(0.0)).alias("given"))
+    pairs = pairs.withColumn("given", F.col("n") - discount(pairs, "n"))
+    after = pairs.groupBy("v").agg(F.sum("n").alias("all"), F.sum("given").alias("given"))
     after = cut_lineage(after.select("v", "all", (1 - F.col("given") / F.col("all")).alias("rest")), "after")
-    both = pairs.where("given is not null").join(after, "v").join(lower, "w").select(
-        "v", "w", F.log(F.col("given") / F.col("all") + F.col("rest") * F.col("p")).alias("log_pair"))
+    apart = F.col("rest") * F.col("p")
+    both = pairs.join(after, "v").join(lower, "w").select(
+        "v", "w", "n", F.log((F.col("given") / F.col("all") + apart) / apart).alias("gain"))
     words = lower.select(F.col("w").alias("id"), F.log("p").alias("log_p")).join(
         after.select(F.col("v").alias("id"), F.log("rest").alias("log_rest")), "id", "full")
     return cut_lineage(words, "model-words"), cut_lineage(both, "model-pairs")
@@ -116,11 +115,20 @@ def perplexities(docs: DataFrame, model: tuple[DataFrame, DataFrame], key: str =
             value = F.when(F.col(side) == i, F.lit(row[column])).otherwise(value)
         return F.coalesce(value, F.lit(default))
 
-    scored = as_known(word_pairs(docs, text, key), words.where(~F.col("id").isin(ODD, PLAIN, START, AGAIN)))
-    scored = scored.join(broadcast_if_small(pairs), ["v", "w"], "left")
-    log_p = F.coalesce("log_pair", of("v", "log_rest", 0.0) + of("w", "log_p", math.log(1e-6)))
+    pair = F.xxhash64("v", "w").alias("pair")
     one = F.when(F.col("w") == ODD, F.lit(math.log(ODD_STRINGS))).otherwise(F.lit(0.0))
-    return scored.groupBy(key).agg(F.count("*").alias("n_words"), F.sum(log_p - one).alias("log_p"))
+    scored = as_known(word_pairs(docs, text, key), words.where(~F.col("id").isin(ODD, PLAIN, START, AGAIN))).select(
+        key, pair, (of("v", "log_rest", 0.0) + of("w", "log_p", math.log(1e-6)) - one).alias("log_apart"))
+    known = pairs.select(pair, "n", "gain")
+    share = BROADCAST_ROWS / max(known.count(), BROADCAST_ROWS)
+    limit = known.agg(F.percentile_approx("n", 1 - share, 10_000)).first()[0] if share < 1 else 0
+    found = scored.join(F.broadcast(known.where(F.col("n") > F.lit(limit)).drop("n")), "pair", "left")
+    sums = found.groupBy(key).agg(F.count("*").alias("n_words"), F.sum(F.col("log_apart") + F.coalesce("gain", F.lit(0.0))).alias("log_p"))
+    if share == 1:
+        return sums
+    others = found.where("gain is null").select(key, "pair").join(known.where(F.col("n") <= F.lit(limit)), "pair")
+    return sums.unionByName(others.select(key, F.lit(0).cast("long").alias("n_words"), F.col("gain").alias("log_p"))).groupBy(key).agg(
+        F.sum("n_words").alias("n_words"), F.sum("log_p").alias("log_p"))
 
 
 def judge(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",

@@ -201,6 +201,16 @@ def test_languages_without_trusted_texts_have_their_own_limit(spark):
     assert [i for i in kept if not kept[i]] == [300]
 
 
+def test_model_does_not_forget_rare_pairs_in_a_large_corpus(spark):
+    # Made up for the test: "red fox" is said three times, among so many other words that it is a tiny share of the text.
+    common = spark.range(400).select(F.repeat(F.lit("one two three four "), 1200).alias("text"))
+    rare = spark.range(3).select(F.lit("red fox").alias("text"))
+    words, pairs = quality.language_model(common.unionByName(rare))
+    red, fox = spark.range(1).select(quality.word_hash(F.lit("red")), quality.word_hash(F.lit("fox"))).first()
+    assert words.where(F.col("id").isin(red, fox)).count() == 2
+    assert pairs.where((F.col("v") == red) & (F.col("w") == fox)).count() == 1
+
+
 def test_page_blocks():
     page = """<html><head><title>t</title><script>var a = "</p>";</script></head><body><nav><a>Menu</a></nav>
         <article><h1>A &amp; B</h1><p>one <b>two<br>three<p>four&nbsp;five<noscript><p>no script</p></noscript><div class="ad">buy</div><section id=comments>hm</section>
