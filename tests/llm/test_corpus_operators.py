@@ -211,6 +211,21 @@ def test_model_does_not_forget_rare_pairs_in_a_large_corpus(spark):
     assert pairs.where((F.col("v") == red) & (F.col("w") == fox)).count() == 1
 
 
+def test_scores_do_not_depend_on_how_many_pairs_are_broadcast(spark, monkeypatch):
+    # Made up for the test: texts of a few words in changing order, so that some pairs are common and some rare.
+    words = "the cat saw a dog and the dog saw the small red cat near a house".split()
+    rows = [(i, " ".join(words[(i * j + j * j) % len(words)] for j in range(12 + i % 5))) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = quality.language_model(docs.where("doc_id < 40"))
+    whole = {r["doc_id"]: r for r in quality.perplexities(docs, model).collect()}
+    monkeypatch.setattr(quality, "BROADCAST_ROWS", 20)
+    parts = quality.perplexities(docs, model).collect()
+    assert model[1].count() > 20 and len(parts) == len(whole) == 60
+    for r in parts:
+        assert r["n_words"] == whole[r["doc_id"]]["n_words"]
+        assert r["log_p"] == pytest.approx(whole[r["doc_id"]]["log_p"])
+
+
 def test_page_blocks():
     page = """<html><head><title>t</title><script>var a = "</p>";</script></head><body><nav><a>Menu</a></nav>
         <article><h1>A &amp; B</h1><p>one <b>two<br>three<p>four&nbsp;five<noscript><p>no script</p></noscript><div class="ad">buy</div><section id=comments>hm</section>
