@@ -65,12 +65,15 @@ def as_known(pairs: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def discount(counts: DataFrame, count: str) -> Column:
-    """The modified Kneser-Ney discount of a count, from how many rows of `counts` have the counts 1 to 4."""
-    n = counts.agg(*[F.count_if(F.col(count) == i) for i in (1, 2, 3, 4)]).first()
-    d = [0.5, 1.0, 1.5]  # for corpora too small to tell
-    if all(n):
-        y = n[0] / (n[0] + 2 * n[1])
-        d = [min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1), i - 0.1) for i in (1, 2, 3)]
+    """The modified Kneser-Ney discount of a count, from how many rows of `counts` have the counts 1 to 4.
+
+    Each number of rows is taken to be 1 / count higher. So one estimate holds for a corpus of any size: without any text
+    the discounts are 0.5, 1 and 1.5, and each row moves them a little.
+    """
+    rows = counts.agg(*[F.count_if(F.col(count) == i) for i in (1, 2, 3, 4)]).first()
+    n = [found + 1 / i for i, found in enumerate(rows, 1)]
+    y = n[0] / (n[0] + 2 * n[1])
+    d = [min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1), i - 0.1) for i in (1, 2, 3)]
     return F.when(F.col(count) == 1, d[0]).when(F.col(count) == 2, d[1]).otherwise(d[2])
 
 

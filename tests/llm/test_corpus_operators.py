@@ -109,6 +109,14 @@ def test_parities_never_exceed_the_true_distance():
             assert found <= len(np.setxor1d(a, b)) and (start < size or size == 1 or found > size // 4)
 
 
+def test_one_more_count_hardly_moves_the_discounts(spark):
+    def discounts(fours):
+        rows = [(i,) for i, n in ((1, 1000), (2, 300), (3, 150), (4, fours)) for _ in range(n)]
+        counts = spark.createDataFrame(rows, "n long")
+        return [r["d"] for r in counts.select("n", quality.discount(counts, "n").alias("d")).where("n < 4").distinct().orderBy("n").collect()]
+    assert discounts(0) == pytest.approx(discounts(1), abs=0.05)
+
+
 def test_mix_meets_targets(docs):
     sizes = docs.select("source", mixing.word_count(docs.text).alias("size"))
     rows = mixing.source_targets(sizes).collect()
