@@ -5,7 +5,8 @@ counts and joins that Spark shards by word and by pair. Rare words count as one
 strings, and a word that repeats the one before it counts as a repetition. So text is judged by how it is built, not by
 its names and terms. Every pair that trusted text holds has its own probability, and what counts as a rare word is the
 same for a corpus of any size. Scoring joins each document's pairs with the tables of words and pairs. The commonest
-pairs, which make up most of any text, travel to the executors; only what is not among them is shuffled to the rest.
+pairs, which make up most of any text, travel to the executors, and so does a bit for each of the rest. Only what is not
+among the first and may be among the rest is shuffled.
 
 Half of the trusted documents, chosen by hash, train the model. The other half show what unseen good text is like: a
 document is rejected if its perplexity exceeds a high quantile of theirs in its language by more than SLACK. Where a
@@ -20,9 +21,11 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessgap.llm.common import BROADCAST_ROWS, WORD, broadcast_if_small, read
+from accessgap.llm.common import WORD, broadcast_if_small, drop_strangers, look_up, read
 from accessgap.session import cut_lineage
 
+# Pairs of words, the commonest ones, that are sent to every task: about 32 MB.
+BROADCAST_ROWS = 1_500_000
 # Words with fewer occurrences in the trusted text are rare.
 KNOWN_FROM = 3
 # Each document is taken to hold so many words of average trusted text besides its own: a few odd words decide nothing.
@@ -99,7 +102,7 @@ def language_model(trusted: DataFrame, text: str = "text") -> tuple[DataFrame, D
     after = pairs.groupBy("v").agg(F.sum("n").alias("all"), F.sum("given").alias("given"))
     after = cut_lineage(after.select("v", "all", (1 - F.col("given") / F.col("all")).alias("rest")), "after")
     apart = F.col("rest") * F.col("p")
-    both = pairs.join(after, "v").join(lower, "w").select(
+    both = pairs.join(broadcast_if_small(after), "v").join(broadcast_if_small(lower), "w").select(
         "v", "w", "n", F.log((F.col("given") / F.col("all") + apart) / apart).alias("gain"))
     words = lower.select(F.col("w").alias("id"), F.log("p").alias("log_p")).join(
         after.select(F.col("v").alias("id"), F.log("rest").alias("log_rest")), "id", "full")
@@ -123,13 +126,15 @@ def perplexities(docs: DataFrame, model: tuple[DataFrame, DataFrame], key: str =
     scored = as_known(word_pairs(docs, text, key), words.where(~F.col("id").isin(ODD, PLAIN, START, AGAIN))).select(
         key, pair, (of("v", "log_rest", 0.0) + of("w", "log_p", math.log(1e-6)) - one).alias("log_apart"))
     known = pairs.select(pair, "n", "gain")
-    share = BROADCAST_ROWS / max(known.count(), BROADCAST_ROWS)
+    n_known = known.count()
+    share = BROADCAST_ROWS / max(n_known, BROADCAST_ROWS)
     limit = known.agg(F.percentile_approx("n", 1 - share, 10_000)).first()[0] if share < 1 else 0
-    found = scored.join(F.broadcast(known.where(F.col("n") > F.lit(limit)).drop("n")), "pair", "left")
+    found = look_up(scored, known.where(F.col("n") > F.lit(limit)), "pair", "gain", min(n_known, BROADCAST_ROWS))
     sums = found.groupBy(key).agg(F.count("*").alias("n_words"), F.sum(F.col("log_apart") + F.coalesce("gain", F.lit(0.0))).alias("log_p"))
     if share == 1:
         return sums
-    others = found.where("gain is null").select(key, "pair").join(known.where(F.col("n") <= F.lit(limit)), "pair")
+    rarer = known.where(F.col("n") <= F.lit(limit))
+    others = drop_strangers(found.where("gain is null").select(key, "pair"), rarer, "pair", n_known).join(rarer, "pair")
     return sums.unionByName(others.select(key, F.lit(0).cast("long").alias("n_words"), F.col("gain").alias("log_p"))).groupBy(key).agg(
         F.sum("n_words").alias("n_words"), F.sum("log_p").alias("log_p"))
 

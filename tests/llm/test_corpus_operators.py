@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from accessgap.llm import (exact_dedup, fingerprints, html_text, jaccard_join, mixing, packing, personal_data, quality,
                            sharding, warc)
+from accessgap.llm.common import drop_strangers
 
 WORDS = [a + b for a in "ba ce di fo gu ly".split() for b in "ran sil tem vor pix".split()]
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -109,6 +110,13 @@ def test_parities_never_exceed_the_true_distance():
             assert found <= len(np.setxor1d(a, b)) and (start < size or size == 1 or found > size // 4)
 
 
+def test_only_strangers_are_dropped_before_a_join(spark):
+    keys = spark.range(0, 5000, 5).select(F.xxhash64("id").alias("pair"))
+    rows = spark.range(5000).select("id", F.xxhash64("id").alias("pair"))
+    left = {r["id"] for r in drop_strangers(rows, keys, "pair", 1000).collect()}
+    assert left >= set(range(0, 5000, 5)) and len(left) < 1500
+
+
 def test_one_more_count_hardly_moves_the_discounts(spark):
     def discounts(fours):
         rows = [(i,) for i, n in ((1, 1000), (2, 300), (3, 150), (4, fours)) for _ in range(n)]
