@@ -13,7 +13,7 @@ Pairs are never listed within a group of copies:
 2. Each set is compared with two members of each of its signatures, the first and the last. It checks the
    nearest of them, and links form first groups.
 3. Only sets of different groups that share a signature are then compared, leaving out the group that a signature
-   mostly belongs to. A sketch of 512 parity bits, whose distance never exceeds the true one, rules out nearly all
+   mostly belongs to. A sketch of 2,048 parity bits, whose distance never exceeds the true one, rules out nearly all
    dissimilar pairs before the exact check.
 No link between groups is lost, and no cap applies. A text without words links with nothing.
 """
@@ -37,7 +37,7 @@ from accessgap.session import cut_lineage, write_counted
 BAND_WIDTH = 1.4
 CUTS = 8
 # 64-bit numbers in a sketch. Too short a one rules out no large sets: unrelated sets differ in half of the bits only.
-SKETCH = 8
+SKETCH = 32
 BITS = [f"bits{i}" for i in range(SKETCH)]
 KNOWN_WORDS = 300_000
 # Hubs that a set is checked with for the first groups. Links that this leaves out are found between the groups.
@@ -289,7 +289,10 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", length
     able = cut_lineage(able, "sets-with-partners")
     signed = docs.join(broadcast_if_small(able), "id", "left_semi").mapInArrow(signed_sets(length, percent), f"id {id_type}, signatures array<long>")
     signed = cut_lineage(signed.dropDuplicates(["id"]), "signed-sets").select(F.col("id").alias("set"), F.explode("signatures").alias("signature"))
-    shared = signed.groupBy("signature").agg(F.min("set").alias("first"), F.max("set").alias("last")).where("first <> last")
+    # Texts with a long passage in common share hundreds of signatures. Of those with the same sets, one tells all pairs.
+    shared = signed.groupBy("signature").agg(
+        F.min("set").alias("first"), F.max("set").alias("last"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("set")).alias("sets"))
+    shared = shared.where("first <> last").groupBy("first", "last", "n", "sets").agg(F.min("signature").alias("signature")).drop("n", "sets")
     members = cut_lineage(signed.join(shared, "signature"), "shared-signatures")
 
     facts = sets.select("set", "size", *BITS)

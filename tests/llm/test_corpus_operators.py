@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +111,15 @@ def test_parities_never_exceed_the_true_distance():
             assert found <= len(np.setxor1d(a, b)) and (start < size or size == 1 or found > size // 4)
 
 
+def test_sketches_tell_large_sets_apart():
+    # Made-up texts of 1,500 words, of which 70 percent are the same: too few for a similarity of 0.8.
+    texts = [" ".join(f"w{i}" for i in range(start, start + 1500)) for start in (0, 450)]
+    batch = pa.RecordBatch.from_pydict({"id": [1, 2], "text": texts})
+    a, b = next(jaccard_join.set_features(1)(iter([batch]))).to_pylist()
+    far = sum(((a[bits] ^ b[bits]) & (2**64 - 1)).bit_count() for bits in jaccard_join.BITS)
+    assert a["size"] == b["size"] == 1500 and far <= 900 and far * 80 > 1500 * 20
+
+
 def test_only_strangers_are_dropped_before_a_join(spark):
     keys = spark.range(0, 5000, 5).select(F.xxhash64("id").alias("pair"))
     rows = spark.range(5000).select("id", F.xxhash64("id").alias("pair"))
