@@ -91,7 +91,8 @@ def language_model(trusted: DataFrame, text: str = "text") -> tuple[DataFrame, D
     n_words = known.count() + 3
 
     pairs = as_known(word_pairs(trusted, text), known).groupBy("v", "w").agg(F.count("*").alias("n"))
-    pairs = cut_lineage(pairs, "pair-counts")
+    # Equal words next to each other take less space.
+    pairs = cut_lineage(pairs.sortWithinPartitions("v"), "pair-counts")
     # Without context, a word counts by the number of different words that it follows.
     follows = cut_lineage(pairs.groupBy("w").agg(F.count("*").alias("n")), "follows")
     follows = cut_lineage(follows.withColumn("d", discount(follows, "n")), "follows")
@@ -106,7 +107,7 @@ def language_model(trusted: DataFrame, text: str = "text") -> tuple[DataFrame, D
         "v", "w", "n", F.log((F.col("given") / F.col("all") + apart) / apart).alias("gain"))
     words = lower.select(F.col("w").alias("id"), F.log("p").alias("log_p")).join(
         after.select(F.col("v").alias("id"), F.log("rest").alias("log_rest")), "id", "full")
-    return cut_lineage(words, "model-words"), cut_lineage(both, "model-pairs")
+    return cut_lineage(words, "model-words"), cut_lineage(both.sortWithinPartitions("v"), "model-pairs")
 
 
 def perplexities(docs: DataFrame, model: tuple[DataFrame, DataFrame], key: str = "doc_id", text: str = "text") -> DataFrame:
